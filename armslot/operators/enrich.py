@@ -43,7 +43,7 @@ def session_dimension(sessions: DataFrame, athletes: DataFrame) -> DataFrame:
         height_inches(nan_to_null("session_height_m")).alias("session_height"),
         weight_pounds(nan_to_null("session_mass_kg")).alias("session_weight"),
     )
-    return s.join(acct, "user_id", "left")
+    return s.withColumn("_session_found", F.lit(True)).join(acct, "user_id", "left")
 
 
 def build_pitch_grain(
@@ -52,6 +52,7 @@ def build_pitch_grain(
     sessions: DataFrame,
     athletes: DataFrame,
     resolve_versions: bool = True,
+    keep_session_flag: bool = False,
 ) -> DataFrame:
     """One enriched row per pitch, in the pitch-grain column order.
 
@@ -59,7 +60,8 @@ def build_pitch_grain(
     row), NaN to null, left-join energy by pitch id and the session dimension by
     session id (orphans keep nulls and are never dropped; the pitch's own
     session id wins), then bucket the speed.  ``resolve_versions=False`` skips
-    the version step for inputs that already hold one row per pitch.
+    the version step for inputs that already hold one row per pitch;
+    ``keep_session_flag`` adds ``_session_found`` (the session row exists).
     """
     pm = latest_versions(pitch_metrics) if resolve_versions else pitch_metrics
     pe = latest_versions(pitch_energy) if resolve_versions else pitch_energy
@@ -68,4 +70,5 @@ def build_pitch_grain(
     dim = session_dimension(sessions, athletes)
     out = pm.join(pe, "pitch_id", "left").join(dim, "session_id", "left")
     out = out.withColumn("velo_bucket", velo_bucket("pitch_speed_mph"))
-    return out.select(*PITCH_GRAIN_COLUMNS)
+    flag = [F.coalesce(F.col("_session_found"), F.lit(False)).alias("_session_found")] if keep_session_flag else []
+    return out.select(*PITCH_GRAIN_COLUMNS, *flag)
