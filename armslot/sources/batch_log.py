@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
+# Commit records keep full microsecond timestamps.
+_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 COMMIT_SCHEMA = StructType(
     [
         StructField("batch_id", LongType()),
@@ -52,7 +55,7 @@ class BatchLog:
         """Commit records ``(batch_id, rows, max_processed_at)``."""
         if not self._exists(self.commit_path):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).json(self.commit_path)
+        return self.spark.read.schema(COMMIT_SCHEMA).option("timestampFormat", _TS_FORMAT).json(self.commit_path)
 
     def committed_ids(self) -> list[int]:
         """Ids of committed batches (one small row each)."""
@@ -75,7 +78,9 @@ class BatchLog:
             (F.max(order_col) if order_col else F.lit(None)).cast("timestamp").alias("max_processed_at"),
         )
         record = stats.select(F.lit(int(batch_id)).cast("long").alias("batch_id"), "rows", "max_processed_at")
-        record.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").json(self.commit_path)
+        record.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("timestampFormat", _TS_FORMAT).partitionBy(
+            "batch_id"
+        ).json(self.commit_path)
 
     def read(self, before: int | None = None) -> DataFrame:
         """Rows of committed batches (all, or those with id below ``before``),
