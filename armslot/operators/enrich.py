@@ -14,7 +14,7 @@ from armslot.functions.scalar import (
     velo_bucket,
     weight_pounds,
 )
-from armslot.operators.versions import latest_versions
+from armslot.operators.versions import latest_versions, latest_versions_grouped
 from armslot.presets import ENERGY_MEASURES, PITCH_GRAIN_COLUMNS
 
 
@@ -64,7 +64,8 @@ def build_pitch_grain(
     ``keep_session_flag`` adds ``_session_found`` (the session row exists).
     """
     pm = latest_versions(pitch_metrics) if resolve_versions else pitch_metrics
-    pe = latest_versions(pitch_energy) if resolve_versions else pitch_energy
+    pe = pitch_energy.select("pitch_id", *ENERGY_MEASURES, "processed_at")
+    pe = latest_versions_grouped(pe) if resolve_versions else pe
     pm = clean_doubles(pm.drop("captured_at", "processed_at", "model_version"))
     pe = clean_doubles(pe.select("pitch_id", *ENERGY_MEASURES))
     dim = session_dimension(sessions, athletes)

@@ -19,8 +19,8 @@ from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 from armslot import schemas
 from armslot.operators.enrich import build_pitch_grain
 from armslot.operators.rollup import means_from_sums, rollup_sums
-from armslot.operators.versions import latest_versions
-from armslot.presets import MEASURES, SESSION_KEYS
+from armslot.operators.versions import latest_versions, latest_versions_grouped
+from armslot.presets import ENERGY_MEASURES, MEASURES, SESSION_KEYS
 from armslot.sources.batch_log import BatchLog
 
 
@@ -75,7 +75,7 @@ def session_deltas(
     athletes: DataFrame,
 ) -> DataFrame:
     """Signed per-group sums: new versions added, replaced versions removed."""
-    energy = latest_versions(pitch_energy)
+    energy = latest_versions_grouped(pitch_energy.select("pitch_id", *ENERGY_MEASURES, "processed_at"))
 
     def sums(rows: DataFrame, sign: int) -> DataFrame:
         grain = build_pitch_grain(rows, energy, sessions, athletes, resolve_versions=False)

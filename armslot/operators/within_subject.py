@@ -118,32 +118,88 @@ def metric_pairs(metrics: Sequence[str]) -> list[tuple[str, str]]:
     return list(combinations(sorted(metrics), 2))
 
 
-def pair_rows(df: DataFrame, metrics: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Long ``(keys..., pair, x, y)``: one row per row and metric pair where
-    both values are present.  ``pair`` indexes :func:`metric_pairs`.
-
-    The pairs are generated by one ``transform`` over the pair indices, so the
-    plan stays small however many metrics there are; the rows stay in the
-    task that read them until the following aggregate combines them map-side.
+def _pair_sum_batches(names: list[str], subject: str | None):
+    """Per Arrow batch: for each subject in the batch, the count and the five
+    sums over rows where both metrics of a pair are present, by matrix
+    products (values arrive shifted by their subject mean, missing as NaN)."""
+    import numpy as np
+    import pandas as pd
+
+    k = len(names)
+    iu, ju = np.triu_indices(k, 1)
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            groups = [(None, pdf)] if subject is None else pdf.groupby(subject, sort=False)
+            for key, g in groups:
+                vals = g[names].to_numpy(dtype=float)
+                mask = ~np.isnan(vals)
+                m = mask.astype(float)
+                x = np.where(mask, vals, 0.0)
+                n = m.T @ m
+                sx = x.T @ m
+                sxx = (x * x).T @ m
+                sxy = x.T @ x
+                out = {
+                    "pair": np.arange(len(iu), dtype=np.int32),
+                    "n": n[iu, ju].astype(np.int64),
+                    "sx": sx[iu, ju],
+                    "sy": sx[ju, iu],
+                    "sxx": sxx[iu, ju],
+                    "syy": sxx[ju, iu],
+                    "sxy": sxy[iu, ju],
+                }
+                frame = pd.DataFrame(out)
+                frame = frame[frame["n"] > 0]
+                if subject is not None:
+                    frame.insert(0, subject, key)
+                yield frame
+
+    return run
+
+
+def pairwise_sums(df: DataFrame, metrics: Sequence[str], subject: str | None = None) -> DataFrame:
+    """``(subject?, pair, n, sxx, syy, sxy)``: for every metric pair (indexed as
+    in :func:`metric_pairs`) and subject, the count of rows with both values and
+    their centred sums of squares and products.
+
+    Values are shifted by their subject mean (or overall mean) first, so the
+    raw power sums do not cancel.  The per-row work is vectorised matrix
+    products inside ``mapInPandas`` over Arrow batches; each partition is only
+    sorted locally by subject (no shuffle), so a batch touches few subjects,
+    and a subject holding a third of all rows is spread over many batches and
+    tasks.  The partial sums are then added exactly by a Spark aggregate.
     """
     names = sorted(metrics)
-    pairs = metric_pairs(names)
-    vals = F.array(*[F.col(m).cast("double") for m in names])
-    first = F.array(*[F.lit(names.index(a)) for a, _ in pairs])
-    second = F.array(*[F.lit(names.index(b)) for _, b in pairs])
-    entries = F.transform(
-        F.sequence(F.lit(0), F.lit(len(pairs) - 1)),
-        lambda p: F.struct(
-            p.alias("pair"),
-            F.get(vals, F.get(first, p)).alias("x"),
-            F.get(vals, F.get(second, p)).alias("y"),
-        ),
+    keys = [subject] if subject else []
+    rows = df.select(*keys, *[F.col(m).cast("double").alias(m) for m in names])
+    if subject:
+        rows = rows.where(F.col(subject).isNotNull())
+        means = rows.groupBy(subject).agg(*[F.avg(m).alias(f"_m_{m}") for m in names])
+        shifted = rows.join(means, subject).select(subject, *[(F.col(m) - F.col(f"_m_{m}")).alias(m) for m in names])
+        shifted = shifted.sortWithinPartitions(subject)
+    else:
+        avg = rows.agg(*[F.avg(m).alias(m) for m in names]).collect()[0]
+        shifted = rows.select(*[(F.col(m) - F.lit(avg[m] if avg[m] is not None else 0.0)).alias(m) for m in names])
+    shifted = shifted.select(*keys, *[F.coalesce(F.col(m), F.lit(float("nan"))).alias(m) for m in names])
+    key_type = f"{subject} {dict(df.dtypes)[subject]}, " if subject else ""
+    schema = key_type + "pair int, n long, sx double, sy double, sxx double, syy double, sxy double"
+    parts = shifted.mapInPandas(_pair_sum_batches(names, subject), schema)
+    tot = parts.groupBy(*keys, "pair").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    nd = F.col("n").cast("double")
+    return tot.select(
+        *keys,
+        "pair",
+        "n",
+        F.greatest(F.col("sxx") - F.col("sx") * F.col("sx") / nd, F.lit(0.0)).alias("sxx"),
+        F.greatest(F.col("syy") - F.col("sy") * F.col("sy") / nd, F.lit(0.0)).alias("syy"),
+        (F.col("sxy") - F.col("sx") * F.col("sy") / nd).alias("sxy"),
     )
-    present = F.filter(entries, lambda e: e["x"].isNotNull() & e["y"].isNotNull())
-    return df.select(*keys, F.inline(present))
 
 
-def _pair_names(pairs_col: str = "pair", metrics: Sequence[str] = ()) -> list[Column]:
+def _pair_names(pairs_col: str, metrics: Sequence[str]) -> list[Column]:
     pairs = metric_pairs(metrics)
     xs = F.array(*[F.lit(a) for a, _ in pairs])
     ys = F.array(*[F.lit(b) for _, b in pairs])
@@ -154,13 +210,7 @@ def correlation_matrix(df: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Pearson r of every unordered metric pair over pairwise complete rows:
     ``(metric_x, metric_y, n, r)`` with metric_x < metric_y; pairs without any
     complete row are absent."""
-    rows = pair_rows(df, metrics)
-    g = rows.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_sxx(F.col("y"), F.col("x")).alias("sxx"),
-        F.regr_syy(F.col("y"), F.col("x")).alias("syy"),
-        F.regr_sxy(F.col("y"), F.col("x")).alias("sxy"),
-    )
+    g = pairwise_sums(df, metrics)
     ok = F.col("n") >= 2
     return g.select(
         *_pair_names("pair", metrics),
@@ -171,20 +221,13 @@ def correlation_matrix(df: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 def rmcorr_matrix(df: DataFrame, subject: str, metrics: Sequence[str]) -> DataFrame:
     """Repeated-measures r of every metric pair with ``subject`` as subject:
-    ``(metric_x, metric_y, n_pitches, n_athletes, r)``.  Per-subject sums are
-    combined map-side, so a hot subject is never gathered on one task."""
-    rows = pair_rows(df.where(F.col(subject).isNotNull()), metrics, [subject])
-    per = rows.groupBy("pair", subject).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.regr_sxx(F.col("y"), F.col("x")).alias("_sxx"),
-        F.regr_syy(F.col("y"), F.col("x")).alias("_syy"),
-        F.regr_sxy(F.col("y"), F.col("x")).alias("_sxy"),
-    )
+    ``(metric_x, metric_y, n_pitches, n_athletes, r)``."""
+    per = pairwise_sums(df, metrics, subject)
     tot = per.groupBy("pair").agg(
-        F.sum("_n").cast("long").alias("n_pitches"),
+        F.sum("n").cast("long").alias("n_pitches"),
         F.count(F.lit(1)).cast("long").alias("n_athletes"),
-        F.sum("_sxx").alias("sxx"),
-        F.sum("_syy").alias("syy"),
-        F.sum("_sxy").alias("sxy"),
+        F.sum("sxx").alias("sxx"),
+        F.sum("syy").alias("syy"),
+        F.sum("sxy").alias("sxy"),
     )
     return tot.select(*_pair_names("pair", metrics), "n_pitches", "n_athletes", _r(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("r"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armslot.operators.quantiles import exact_quantiles
-from armslot.plans.grains import pitch_grain, session_means
+from armslot.plans.grains import materialized, pitch_grain, session_means
 from armslot.presets import FASTBALLS
 from armslot.sources.tables import read_table
 
@@ -46,6 +46,7 @@ def athlete_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = pitch_grain(spark, data_dir).where(
         F.col("athlete_id").isNotNull() & F.col("pitch_type").isin(*FASTBALLS) & (speed > 0) & (speed <= 110)
     ).select("athlete_id", "pitch_speed_mph")
+    rows = materialized(rows)
     q = exact_quantiles(rows, "pitch_speed_mph", (0.10, 0.50, 0.90), ["athlete_id"])
     top = rows.groupBy("athlete_id").agg(F.max("pitch_speed_mph").alias("max_speed"))
     return q.join(top, "athlete_id").select("athlete_id", "n", "p10", "p50", "p90", "max_speed")

@@ -35,7 +35,21 @@ def cohort(
     data_dir: str,
     buckets: Sequence[str] = DEFAULT_BUCKETS,
     types: Sequence[str] | None = FASTBALLS,
+    materialize: bool = False,
 ) -> DataFrame:
     """Default comparison cohort: fastball session rows whose rounded mean
-    speed is in the six buckets above 75 and up to 110 mph."""
-    return default_cohort(session_means(spark, data_dir), buckets, types)
+    speed is in the six buckets above 75 and up to 110 mph.
+
+    ``materialize`` writes it once to the shared checkpoint folder, for jobs
+    that scan the cohort several times (moments, then sums; counts, then
+    ranks) instead of rebuilding the grain from the raw tables each time.
+    """
+    out = default_cohort(session_means(spark, data_dir), buckets, types)
+    return materialized(out) if materialize else out
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the folder named by
+    ``spark.checkpoint.dir`` (a reliable checkpoint that also cuts the
+    lineage, so a lost executor re-reads it instead of recomputing it)."""
+    return df.checkpoint(eager=True)

@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from armslot.operators import moments, within_subject
 from armslot.operators.cohort import speed_threshold_filter
-from armslot.plans.grains import pitch_grain
+from armslot.plans.grains import materialized, pitch_grain
 from armslot.presets import FASTBALLS, MEASURES
 
 X = "max_torso_rot_velo"
@@ -75,7 +75,7 @@ def rmcorr_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rmcorr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated-measures r of every pair of the 34 measures."""
-    return within_subject.rmcorr_matrix(fast_pitches(spark, data_dir), SUBJECT, MEASURES)
+    return within_subject.rmcorr_matrix(materialized(fast_pitches(spark, data_dir)), SUBJECT, MEASURES)
 
 
 def pitch_level_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
