@@ -50,3 +50,15 @@ def athlete_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     q = exact_quantiles(rows, "pitch_speed_mph", (0.10, 0.50, 0.90), ["athlete_id"])
     top = rows.groupBy("athlete_id").agg(F.max("pitch_speed_mph").alias("max_speed"))
     return q.join(top, "athlete_id").select("athlete_id", "n", "p10", "p50", "p90", "max_speed")
+
+
+# The identity map stated in SQL (DuckDB dialect) over the input-table views.
+ATHLETE_IDENTITY_MAP_SQL = """
+WITH per_user AS (SELECT user_id, COUNT(*) AS s FROM sessions GROUP BY user_id)
+SELECT a.athlete_id, list_sort(list(a.user_id)) AS user_ids,
+       COALESCE(list_sort(list(DISTINCT a.name) FILTER (WHERE a.name IS NOT NULL)), []) AS names,
+       CAST(COALESCE(SUM(p.s), 0) AS BIGINT) AS n_sessions
+FROM athletes a LEFT JOIN per_user p ON p.user_id = a.user_id
+WHERE a.athlete_id IS NOT NULL
+GROUP BY a.athlete_id
+"""

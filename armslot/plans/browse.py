@@ -17,7 +17,7 @@ from armslot.operators import browse
 from armslot.operators.cohort import athlete_highlight as highlight_rows
 from armslot.operators.cohort import default_cohort, fastball_filter
 from armslot.operators.ranking import prefix_bucket, running_counts
-from armslot.plans.grains import cohort, pitch_grain, session_means
+from armslot.plans.grains import COHORT_SQL, PITCH_GRAIN_SQL, SESSION_MEANS_SQL, cohort, pitch_grain, session_means
 from armslot.presets import DEFAULT_BUCKETS, EXPORT_PREFIX, FASTBALLS, SESSION_GRAIN_COLUMNS
 from armslot.session import job_dir
 from armslot.sources.csv_export import export_csv
@@ -132,3 +132,60 @@ def export_pitch_csv(spark: SparkSession, data_dir: str, run_date: _dt.date | No
     """Write the default-filtered pitch rows' shown columns to a dated CSV
     folder and return the folder read back."""
     return _export(spark, default_pitch_rows(spark, data_dir).select(*SHOWN), run_date)
+
+
+# ----------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) over the input-table views.
+
+_FAST = "pitch_type IN ('FF', 'SI')"
+_DEFAULT_BUCKETS_SQL = ", ".join(f"'{b}'" for b in DEFAULT_BUCKETS)
+
+FASTBALL_COHORT_SQL = COHORT_SQL
+
+ATHLETE_HIGHLIGHT_SQL = f"""
+SELECT * FROM ({SESSION_MEANS_SQL})
+WHERE name IN ({", ".join("'" + n + "'" for n in HIGHLIGHT_NAMES)}) AND {_FAST}
+"""
+
+COHORT_BUCKET_COUNTS_SQL = f"""
+SELECT velo_bucket, COUNT(*) AS n FROM ({SESSION_MEANS_SQL}) WHERE {_FAST} GROUP BY velo_bucket
+"""
+
+FILTER_CHOICES_SQL = f"""
+WITH sm AS ({SESSION_MEANS_SQL})
+SELECT 'pitch_type' AS column_name, pitch_type AS value, COUNT(*) AS n FROM sm GROUP BY pitch_type
+UNION ALL SELECT 'p_throws', p_throws, COUNT(*) FROM sm GROUP BY p_throws
+UNION ALL SELECT 'velo_bucket', velo_bucket, COUNT(*) FROM sm GROUP BY velo_bucket
+"""
+
+TABLE_COUNTS_SQL = f"""
+SELECT 'pitch' AS grain, COUNT(*) AS total,
+       COUNT(*) FILTER (WHERE velo_bucket IN ({_DEFAULT_BUCKETS_SQL}) AND {_FAST}) AS filtered
+FROM ({PITCH_GRAIN_SQL})
+UNION ALL
+SELECT 'session', COUNT(*), COUNT(*) FILTER (WHERE velo_bucket IN ({_DEFAULT_BUCKETS_SQL}) AND {_FAST})
+FROM ({SESSION_MEANS_SQL})
+"""
+
+DISTINCT_NAMES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY name) AS INTEGER) AS position, name
+FROM (SELECT DISTINCT name FROM ({SESSION_MEANS_SQL}))
+"""
+
+TABLE_VIEW_PAGE_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY pitch_speed_mph DESC NULLS LAST, athlete_id, session_date, p_throws,
+                                          pitch_type, session_weight, name) AS INTEGER) AS position,
+         name, session_date, pitch_type, pitch_speed_mph, arm_angle, elbow_varus_moment, athlete_id, p_throws, session_weight
+  FROM ({COHORT_SQL}))
+WHERE position BETWEEN 26 AND 50
+"""
+
+PITCH_TABLE_PAGE_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY session_date DESC NULLS LAST, pitch_id) AS INTEGER) AS position,
+         name, session_date, pitch_type, pitch_speed_mph, arm_angle, elbow_varus_moment, pitch_id
+  FROM ({PITCH_GRAIN_SQL})
+  WHERE velo_bucket IN ({_DEFAULT_BUCKETS_SQL}) AND {_FAST})
+WHERE position <= 25
+"""

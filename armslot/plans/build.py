@@ -11,7 +11,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from armslot.plans.grains import pitch_grain, session_means
+from armslot.plans.grains import PITCH_GRAIN_SQL, SESSION_MEANS_SQL, pitch_grain, session_means
 from armslot.session import shared_dir
 
 
@@ -42,3 +42,8 @@ def build_session_means(spark: SparkSession, data_dir: str, path: str | None = N
     path = path or curated_path(spark, "session_means")
     write_table(session_means(spark, data_dir), path)
     return spark.read.parquet(path)
+
+
+# The written tables stated in SQL (DuckDB dialect) over the input-table views.
+BUILD_PITCH_GRAIN_SQL = PITCH_GRAIN_SQL
+BUILD_SESSION_MEANS_SQL = SESSION_MEANS_SQL

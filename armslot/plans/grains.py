@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from armslot.operators.cohort import default_cohort
 from armslot.operators.enrich import build_pitch_grain
 from armslot.operators.rollup import session_rollup
-from armslot.presets import DEFAULT_BUCKETS, FASTBALLS
+from armslot.presets import (
+    DEFAULT_BUCKETS,
+    ENERGY_MEASURES,
+    FASTBALLS,
+    MEASURES,
+    PITCH_MEASURES,
+    SESSION_KEYS,
+    SPEED_BREAKS,
+    SPEED_LABELS,
+)
 from armslot.sources.tables import read_inputs
 
 
@@ -53,3 +62,75 @@ def materialized(df: DataFrame) -> DataFrame:
     ``spark.checkpoint.dir`` (a reliable checkpoint that also cuts the
     lineage, so a lost executor re-reads it instead of recomputing it)."""
     return df.checkpoint(eager=True)
+
+
+# ----------------------------------------------------------------------------
+# The same grains stated in SQL (DuckDB dialect), over views named after the
+# input tables.  Used as an independent statement of the results; the means
+# sum values scaled to integers (exact for values with up to six decimals) and
+# round half-even.
+
+
+def is_nan_sql(expr: str) -> str:
+    """NaN test by the value's text form: DuckDB's statistics propagation
+    takes Parquet min/max statistics (which skip NaN) as proof that a column
+    holds no NaN and folds ``isnan`` to false."""
+    return f"(CAST({expr} AS VARCHAR) = 'nan')"
+
+
+def _no_nan(expr: str) -> str:
+    return f"CASE WHEN {is_nan_sql(expr)} THEN NULL ELSE {expr} END"
+
+
+def _bucket_sql(expr: str) -> str:
+    arms = " ".join(
+        f"WHEN {expr} > {lo} AND {expr} <= {hi} THEN '{label}'" for lo, hi, label in zip(SPEED_BREAKS[:-1], SPEED_BREAKS[1:], SPEED_LABELS)
+    )
+    return f"CASE {arms} END"
+
+
+PITCH_GRAIN_SQL = f"""
+WITH pm AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY pitch_id ORDER BY processed_at DESC) AS _rn FROM pitch_metrics) WHERE _rn = 1
+), pe AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY pitch_id ORDER BY processed_at DESC) AS _rn FROM pitch_energy) WHERE _rn = 1
+), dim AS (
+  SELECT s.session_id, s.user_id, a.athlete_id, a.name,
+         CAST(COALESCE(try_strptime(substr(s.session_date, 1, 10), '%Y-%m-%d'),
+                       try_strptime(substr(s.session_date, 1, 10), '%Y/%m/%d')) AS DATE) AS session_date,
+         lower(s.playing_level) AS playing_level, s.session_tag,
+         CAST(round_even(CAST({_no_nan('s.session_height_m')} AS DECIMAL(30, 12)) * CAST(39.37 AS DECIMAL(10, 4)), 1) AS DOUBLE) AS session_height,
+         {_no_nan('s.session_mass_kg')} * 2.2 AS session_weight
+  FROM sessions s LEFT JOIN athletes a ON a.user_id = s.user_id
+)
+SELECT pm.pitch_id, pm.session_id, dim.user_id, dim.athlete_id, dim.name, dim.session_date, dim.playing_level,
+       dim.session_tag, dim.session_height, dim.session_weight, pm.p_throws, pm.pitch_type,
+       {", ".join(f"{_no_nan('pm.' + m)} AS {m}" for m in PITCH_MEASURES)},
+       {", ".join(f"{_no_nan('pe.' + m)} AS {m}" for m in ENERGY_MEASURES)},
+       {_bucket_sql(_no_nan('pm.pitch_speed_mph'))} AS velo_bucket
+FROM pm LEFT JOIN pe ON pe.pitch_id = pm.pitch_id LEFT JOIN dim ON dim.session_id = pm.session_id
+"""
+
+
+def _mean_sql(m: str) -> str:
+    scaled = f"SUM(TRY_CAST(round_even({m} * 1e6, 0) AS HUGEINT))"
+    return f"CASE WHEN COUNT({m}) = COUNT(*) THEN round_even({scaled} / (COUNT(*) * 1e4), 0) / 100 END"
+
+
+SESSION_MEANS_SQL = f"""
+WITH grain AS ({PITCH_GRAIN_SQL}),
+means AS (
+  SELECT {", ".join(SESSION_KEYS)}, {", ".join(f"{_mean_sql(m)} AS {m}" for m in MEASURES)}
+  FROM grain
+  WHERE {" AND ".join(f"{k} IS NOT NULL" for k in SESSION_KEYS)}
+  GROUP BY {", ".join(SESSION_KEYS)}
+)
+SELECT *, {_bucket_sql('pitch_speed_mph')} AS velo_bucket FROM means
+"""
+
+COHORT_SQL = f"""
+SELECT * FROM ({SESSION_MEANS_SQL})
+WHERE velo_bucket IN ({", ".join(f"'{b}'" for b in DEFAULT_BUCKETS)}) AND pitch_type IN ({", ".join(f"'{t}'" for t in FASTBALLS)})
+"""

@@ -52,3 +52,7 @@ def labelled_pitch_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pitch grain with dictionary labels as column names
     (unlabelled columns dropped) and return the written table."""
     return _write_labelled(spark, labels.relabel(pitch_grain(spark, data_dir), scan_dictionary(spark, data_dir)), "labelled_pitch_grain")
+
+
+# The trimmed dictionary stated in SQL (DuckDB dialect).
+DICTIONARY_SCAN_SQL = "SELECT trim(start_colnames, ' \t') AS start_colnames, trim(clean_colnames, ' \t') AS clean_colnames FROM metric_dictionary"
