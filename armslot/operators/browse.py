@@ -89,6 +89,27 @@ def global_search(df: DataFrame, text: str, columns: Sequence[str] | None = None
     return df.where(cond)
 
 
+def table_sort(df: DataFrame, order: Sequence[tuple[str, bool]], key: Sequence[str]) -> DataFrame:
+    """Sort on the shown columns, nulls last in either direction, speed buckets
+    in bin order, then on ``key`` so the order is total.
+
+    ``order`` holds ``(column, ascending)`` pairs.
+    """
+    return df.orderBy(*sort_columns(order, key))
+
+
+def sort_columns(order: Sequence[tuple[str, bool]], key: Sequence[str]) -> list[Column]:
+    """Sort expressions for :func:`table_sort` and :func:`table_page`."""
+    from armslot.functions.scalar import bucket_order
+
+    cols = []
+    for name, ascending in order:
+        c = bucket_order(name) if name == "velo_bucket" else F.col(name)
+        cols.append(c.asc_nulls_last() if ascending else c.desc_nulls_last())
+    cols += [F.col(k).asc_nulls_last() for k in key if k not in {n for n, _ in order}]
+    return cols
+
+
 def table_page(df: DataFrame, order: Sequence[Column], page: int = 1, size: int = 25) -> DataFrame:
     """Rows of one page of the sorted table with their 1-based ``position``.
 

@@ -37,6 +37,24 @@ COLUMN_FILTERS = {
 }
 
 
+def grain_rows(
+    spark: SparkSession,
+    data_dir: str,
+    grain: str = "session",
+    buckets=DEFAULT_BUCKETS,
+    types=FASTBALLS,
+) -> DataFrame:
+    """The viewer's rows: pitch or session grain, filtered by that grain's own
+    speed bucket and by pitch type (``types=None`` switches that off)."""
+    if grain == "session":
+        rows = session_means(spark, data_dir)
+    elif grain == "pitch":
+        rows = pitch_grain(spark, data_dir)
+    else:
+        raise ValueError("grain is 'pitch' or 'session'")
+    return default_cohort(rows, buckets, types)
+
+
 def fastball_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default comparison cohort with every session column."""
     return cohort(spark, data_dir).select(*SESSION_GRAIN_COLUMNS)
@@ -94,13 +112,13 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_pitch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pitch-grain rows filtered by their own bucket and the fastball filter."""
-    return default_cohort(pitch_grain(spark, data_dir))
+    return grain_rows(spark, data_dir, "pitch")
 
 
 def pitch_table_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 25-row page of the pitch table, newest date first."""
     rows = default_pitch_rows(spark, data_dir).select(*SHOWN, "pitch_id")
-    order = [F.col("session_date").desc_nulls_last(), F.col("pitch_id").asc()]
+    order = browse.sort_columns([("session_date", False)], ["pitch_id"])
     page = browse.table_page(rows, order, page=1, size=25)
     return page.select("position", *SHOWN, "pitch_id")
 
@@ -108,10 +126,7 @@ def pitch_table_page(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_view_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second 25-row page of the session table, fastest first."""
     rows = cohort(spark, data_dir).select(*SHOWN, *ROW_ID)
-    order = [
-        F.col("pitch_speed_mph").desc_nulls_last(),
-        *[F.col(c).asc() for c in ("athlete_id", "session_date", "p_throws", "pitch_type", "session_weight", "name")],
-    ]
+    order = browse.sort_columns([("pitch_speed_mph", False)], ["athlete_id", "session_date", "p_throws", "pitch_type", "session_weight", "name"])
     page = browse.table_page(rows, order, page=2, size=25)
     return page.select("position", *SHOWN, *ROW_ID)
 
