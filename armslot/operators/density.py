@@ -21,6 +21,11 @@ _SCHEMA = "k int, x double, density double"
 _ROOT_2PI = math.sqrt(2.0 * math.pi)
 
 
+def grid_point(k, lo: float, hi: float, points: int):
+    """``lo + k * (hi - lo) / (points - 1)``, evaluated in that order."""
+    return F.lit(lo) + k.cast("double") * F.lit(hi - lo) / F.lit(float(points - 1))
+
+
 def density_setup(df: DataFrame, value: str) -> dict | None:
     """n, range and bandwidth of the non-null values; None with fewer than two."""
     q = exact_quantiles(df, value, (0.25, 0.75)).collect()[0]
@@ -44,16 +49,15 @@ def density_setup(df: DataFrame, value: str) -> dict | None:
 def _grid_contributions(weighted: DataFrame, at: str, weight: str, setup: dict, points: int) -> DataFrame:
     """Sum of weight * Gaussian kernel at every grid point, one row per k."""
     lo, hi, h, n = setup["lo"], setup["hi"], setup["h"], setup["n"]
-    step = (hi - lo) / (points - 1)
     k = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k")
     rows = weighted.select(F.col(at).alias("_v"), F.col(weight).alias("_w"), k)
-    gx = F.lit(lo) + F.col("k").cast("double") * F.lit(step)
+    gx = grid_point(F.col("k"), lo, hi, points)
     u = (gx - F.col("_v")) / F.lit(h)
     term = F.col("_w") * F.exp(F.lit(-0.5) * u * u)
     dens = rows.groupBy("k").agg(F.sum(term).alias("_s"))
     return dens.select(
         F.col("k").cast("int").alias("k"),
-        (F.lit(lo) + F.col("k").cast("double") * F.lit(step)).alias("x"),
+        grid_point(F.col("k"), lo, hi, points).alias("x"),
         (F.col("_s") / F.lit(n * h * _ROOT_2PI)).alias("density"),
     )
 

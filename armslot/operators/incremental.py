@@ -42,6 +42,11 @@ def current_versions(log: BatchLog, before: int | None = None) -> DataFrame:
     return latest_versions(log.read(before).drop("batch_id"))
 
 
+def compact_pitch_log(log: BatchLog, upto: int | None = None) -> int | None:
+    """Snapshot the latest version of every pitch up to batch ``upto``."""
+    return log.compact(latest_versions, upto)
+
+
 def newer_versions(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows of ``batch`` (latest per pitch within it) that are newer than the
     stored version of their pitch, or of pitches not stored yet.  Only the
@@ -108,9 +113,17 @@ class SessionMeansState:
         self.groups.write_batch(deltas, batch_id, order_col=None)
         self.pitches.write_batch(changed, batch_id)
 
+    @staticmethod
+    def _sum_groups(d: DataFrame) -> DataFrame:
+        state_cols = [c for c in d.columns if c.startswith("_")]
+        return d.groupBy(*SESSION_KEYS).agg(*[F.sum(c).alias(c) for c in state_cols])
+
+    def compact(self, upto: int | None = None) -> None:
+        """Snapshot both logs up to batch ``upto`` (default: the last one), so
+        reads and later batches no longer scan every earlier batch."""
+        self.pitches.compact(latest_versions, upto)
+        self.groups.compact(lambda d: self._sum_groups(d).where(F.col("_n") != 0), upto)
+
     def session_means(self) -> DataFrame:
         """The session grain from the summed deltas; emptied groups vanish."""
-        d = self.groups.read().drop("batch_id")
-        state_cols = [c for c in d.columns if c.startswith("_")]
-        summed = d.groupBy(*SESSION_KEYS).agg(*[F.sum(c).alias(c) for c in state_cols])
-        return means_from_sums(summed)
+        return means_from_sums(self._sum_groups(self.groups.read().drop("batch_id")))

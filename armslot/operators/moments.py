@@ -113,11 +113,12 @@ def polynomial_moments(df: DataFrame, x: str, y: str, max_degree: int = 3) -> di
 def solve_polynomial(moments: dict, degree: int) -> tuple[list[float] | None, float | None]:
     """Raw-power coefficients (c0..cd) and R squared for one degree.
 
-    ``None`` when there are at most ``degree`` distinct x values or the total
-    sum of squares is zero.
+    Both ``None`` when there are at most ``degree`` distinct x values; R
+    squared alone is ``None`` when y is constant (the fit is then that
+    constant).
     """
     n = moments.get("n", 0)
-    if n == 0 or moments["distinct_x"] <= degree or not moments.get("sst"):
+    if n == 0 or moments["distinct_x"] <= degree:
         return None, None
     size = degree + 1
     gram = np.array([[moments[f"s{i + j}"] for j in range(size)] for i in range(size)], dtype=float)
@@ -127,8 +128,7 @@ def solve_polynomial(moments: dict, degree: int) -> tuple[list[float] | None, fl
     except np.linalg.LinAlgError:
         return None, None
     sst = moments["sst"]
-    r2 = float(b @ rhs) / sst
-    r2 = min(max(r2, 0.0), 1.0)
+    r2 = min(max(float(b @ rhs) / sst, 0.0), 1.0) if sst else None
     mu, sigma = moments["mx"], moments["sx_used"]
     coef = []
     for j in range(size):
@@ -167,6 +167,8 @@ def polynomial_fits(spark: SparkSession, df: DataFrame, x: str, y: str, degrees:
     best = None
     for d in sorted(degrees):
         coef, r2 = solve_polynomial(m, d)
+        if r2 is None:
+            coef = None
         if r2 is not None:
             best = r2 if best is None else max(best, r2)
             r2 = best
@@ -201,8 +203,7 @@ def fitted_curves(spark: SparkSession, df: DataFrame, x: str, y: str, degrees: S
         if coef is None:
             continue
         lo, hi = float(m["xmin"]), float(m["xmax"])
-        step = (hi - lo) / (points - 1)
-        xk = F.lit(lo) + F.col("id").cast("double") * F.lit(step)
+        xk = F.lit(lo) + F.col("id").cast("double") * F.lit(hi - lo) / F.lit(float(points - 1))
         yhat = F.lit(0.0)
         for c in reversed(coef):
             yhat = yhat * xk + F.lit(c)

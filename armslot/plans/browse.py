@@ -85,6 +85,25 @@ def distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.select(F.col("cum").cast("int").alias("position"), "name")
 
 
+def approx_distinct_athletes_by_bucket(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct athletes per speed bucket among fastball session rows.
+
+    Uses mergeable HLL sketches (``hll_sketch_agg``), which combine map-side
+    and stay a few kilobytes per bucket however many rows there are.  At small
+    cardinalities the sketch keeps the hashed ids themselves, so buckets with
+    up to a few thousand athletes are counted exactly; beyond that the
+    relative standard error is about 1.04 / sqrt(2^lg_config_k).
+    """
+    fast = fastball_filter(session_means(spark, data_dir))
+    sketch = F.hll_sketch_agg(F.col("athlete_id"), lg_config_k)
+    # Null athlete ids are skipped by the sketch; a bucket holding only such
+    # rows still appears, with 0.
+    g = fast.groupBy("velo_bucket").agg(
+        F.when(F.count("athlete_id") > 0, F.hll_sketch_estimate(sketch)).otherwise(F.lit(0)).cast("long").alias("n_athletes")
+    )
+    return g
+
+
 def cohort_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fastball session rows per speed bucket (null bucket included)."""
     rows = fastball_filter(session_means(spark, data_dir))

@@ -82,11 +82,60 @@ class BatchLog:
             "batch_id"
         ).json(self.commit_path)
 
+    @property
+    def snapshot_path(self) -> str:
+        return posixpath.join(self.root, "snapshots")
+
+    @property
+    def snapshot_commit_path(self) -> str:
+        return posixpath.join(self.root, "snapshot_commits")
+
+    def snapshots(self) -> list[int]:
+        """Batch ids up to which a committed snapshot resolves the log."""
+        if not self._exists(self.snapshot_commit_path):
+            return []
+        rows = self.spark.read.schema("upto long, rows long").json(self.snapshot_commit_path).select("upto").distinct().collect()
+        return sorted(r["upto"] for r in rows)
+
+    def compact(self, resolve, upto: int | None = None) -> int | None:
+        """Write ``resolve(rows of batches <= upto)`` as a snapshot and commit it.
+
+        ``resolve`` must be associative over batches (latest version per key,
+        sum of deltas): readers then take the snapshot plus later batches
+        instead of every batch.  Batches are never deleted, so a snapshot can
+        be rebuilt or skipped at any time.  Returns the snapshot's ``upto``.
+        """
+        ids = self.committed_ids()
+        if upto is not None:
+            ids = [i for i in ids if i <= upto]
+        if not ids:
+            return None
+        upto = max(ids)
+        resolved = resolve(self.read(before=upto + 1).drop("batch_id"))
+        out = posixpath.join(self.snapshot_path, f"upto={upto}")
+        resolved.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode("overwrite").parquet(out)
+        rows = self.spark.read.schema(self.schema).parquet(out).count()
+        record = self.spark.createDataFrame([(upto, rows)], "upto long, rows long")
+        record.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upto").json(self.snapshot_commit_path)
+        return upto
+
     def read(self, before: int | None = None) -> DataFrame:
         """Rows of committed batches (all, or those with id below ``before``),
-        with their ``batch_id``; partition pruning skips the rest."""
+        with their ``batch_id``; partition pruning skips the rest.  When a
+        committed snapshot covers a prefix of those batches, its rows (tagged
+        with the snapshot's last batch id) replace that prefix."""
         ids = [i for i in self.committed_ids() if before is None or i < before]
         full = StructType(self.schema.fields + [StructField("batch_id", LongType())])
         if not ids:
             return self.spark.createDataFrame([], full)
+        usable = [u for u in self.snapshots() if u in ids]
+        if usable:
+            upto = max(usable)
+            base = self.spark.read.schema(self.schema).parquet(posixpath.join(self.snapshot_path, f"upto={upto}"))
+            base = base.withColumn("batch_id", F.lit(upto).cast("long"))
+            later = [i for i in ids if i > upto]
+            if not later:
+                return base
+            rest = self.spark.read.schema(full).parquet(self.data_path).where(F.col("batch_id").isin(later))
+            return base.unionByName(rest)
         return self.spark.read.schema(full).parquet(self.data_path).where(F.col("batch_id").isin(ids))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from armslot.operators.incremental import current_versions, merge_pitch_batch, pitch_log
+from armslot.operators.incremental import compact_pitch_log, current_versions, merge_pitch_batch, pitch_log
 
 
 def start_pitch_ingest(
@@ -21,13 +21,17 @@ def start_pitch_ingest(
     table_root: str,
     checkpoint: str,
     available_now: bool = True,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Start the upsert stream; ``available_now`` processes what has arrived
-    and stops, otherwise it keeps running."""
+    and stops, otherwise it keeps running.  Every ``compact_every`` batches
+    the table is snapshotted so reads stop scanning every earlier batch."""
     log = pitch_log(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_pitch_batch(log, batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_pitch_log(log, batch_id)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

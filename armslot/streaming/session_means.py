@@ -20,11 +20,15 @@ def start_session_means(
     state: SessionMeansState,
     checkpoint: str,
     available_now: bool = True,
+    compact_every: int = 50,
 ) -> StreamingQuery:
-    """Start the stream that keeps ``state`` up to date."""
+    """Start the stream that keeps ``state`` up to date, snapshotting it every
+    ``compact_every`` batches."""
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         state.apply(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            state.compact(batch_id)
 
     writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

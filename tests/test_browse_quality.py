@@ -183,3 +183,12 @@ def test_identity_map_and_summaries(spark, odd_dir, odd_tables, odd_sm):
         v = grp["pitch_speed_mph"].to_numpy(float)
         assert q[int(aid)]["p90"] == pytest.approx(brute.type7(v, 0.9), rel=1e-12)
         assert q[int(aid)]["max_speed"] == v.max()
+
+
+def test_approx_distinct_athletes_exact_when_small(spark, odd_dir, odd_sm):
+    got = {r["velo_bucket"]: r["n_athletes"] for r in bplan.approx_distinct_athletes_by_bucket(spark, odd_dir).collect()}
+    fast = odd_sm[odd_sm["pitch_type"].isin(["FF", "SI"])]
+    want = {}
+    for b, grp in fast.groupby(fast["velo_bucket"].fillna("<null>")):
+        want[None if b == "<null>" else b] = grp["athlete_id"].nunique()
+    assert got == want

@@ -90,3 +90,22 @@ def test_streams_survive_restart(spark, odd_dir):
     assert counts["null_pitch_type"] == pm.where(F.col("pitch_type").isNull()).count()
     assert counts["null_speed"] == pm.where(F.col("pitch_speed_mph").isNull() | F.isnan("pitch_speed_mph")).count()
     assert len(counts) == 6
+
+
+def test_compaction_keeps_results(spark, odd_dir):
+    t = read_inputs(spark, odd_dir)
+    parts = _split(t["pitch_metrics"], CUTS)
+    state = SessionMeansState(spark, tempfile.mkdtemp(prefix="compact-"), t["pitch_energy"], t["sessions"], t["athletes"])
+    for bid, p in enumerate(parts[:3]):
+        state.apply(p, bid)
+    state.compact()
+    for bid, p in enumerate(parts[3:], start=3):
+        state.apply(p, bid)
+    state.apply(parts[4], 4)
+    assert state.pitches.snapshots() == [2] and state.groups.snapshots() == [2]
+    got = state.session_means().select(*SESSION_GRAIN_COLUMNS)
+    want = grains.session_means(spark, odd_dir)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    curated = current_versions(state.pitches)
+    latest = latest_versions(t["pitch_metrics"])
+    assert curated.exceptAll(latest).count() == 0 and latest.exceptAll(curated).count() == 0
