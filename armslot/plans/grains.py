@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from armslot.operators.cohort import default_cohort
@@ -24,6 +26,7 @@ from armslot.presets import (
     SPEED_BREAKS,
     SPEED_LABELS,
 )
+from armslot.session import job_dir
 from armslot.sources.tables import read_inputs
 
 
@@ -58,10 +61,16 @@ def cohort(
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written to the folder named by
-    ``spark.checkpoint.dir`` (a reliable checkpoint that also cuts the
-    lineage, so a lost executor re-reads it instead of recomputing it)."""
-    return df.checkpoint(eager=True)
+    """``df`` computed once, written as a Parquet table below the shared
+    folder named by ``spark.checkpoint.dir`` and read back.
+
+    This cuts the lineage (a lost executor re-reads the table instead of
+    recomputing the grain from the raw deliveries) and is much cheaper than
+    an RDD checkpoint: columnar, compressed, and read with column pruning.
+    """
+    path = posixpath.join(job_dir(df.sparkSession, "materialized"), "table")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # ----------------------------------------------------------------------------
