@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from armslot.operators.ranking import running_counts
+from armslot.operators.ranking import join_on_keys, running_counts
 from armslot.presets import REPORT_PROBS
 
 
@@ -53,11 +53,9 @@ def exact_quantiles(
         lo_v, hi_v, frac = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_f{i}")
         cols.append(F.when(frac == 0, lo_v).otherwise(lo_v + frac * (hi_v - lo_v)).alias(prob_name(p)))
     q = picked.select(*keys, *cols)
-    if keys:
-        out = counts.join(q, keys, "left")
-    else:
-        # Both sides are single-row global aggregates; join them on a constant.
-        out = counts.withColumn("_g", F.lit(0)).join(q.withColumn("_g", F.lit(0)), "_g", "left")
+    # Without keys both sides are single-row global aggregates joined on a
+    # constant; with keys a null group matches itself.
+    out = join_on_keys(counts, q, keys, "left")
     return out.select(*keys, "n", "n_missing", *[prob_name(p) for p in probs])
 
 

@@ -60,10 +60,24 @@ def running_counts(df: DataFrame, keys: Sequence[str], value: str, bucket: Colum
         F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off"),
         F.sum("_bt").over(whole).alias("total"),
     )
-    out = d.join(totals, [*keys, "_b"])
+    out = join_on_keys(d, totals, [*keys, "_b"])
     return out.select(*keys, value, "cnt", (F.col("_off") + F.col("_cum_in")).alias("cum"), "total")
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where a null key matches a null key (a null
+    group is a group of its own); the result has one copy of each key."""
+    keys = list(keys)
+    if not keys:
+        return left.withColumn("_g", F.lit(0)).join(right.withColumn("_g", F.lit(0)), "_g", how).drop("_g")
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        part = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = part if cond is None else cond & part
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def percentile_at_or_below(cum: str | Column, total: str | Column) -> Column:
     """Whole-number percentile: 100 times the share at or below, the share
     rounded half-even to two places."""
@@ -82,7 +96,7 @@ def percentile_rank(df: DataFrame, metrics: Sequence[str], suffix: str = "_pct",
             F.col(m).alias("_v"),
             percentile_at_or_below("cum", "total").alias(m + suffix),
         )
-        cond = [F.col(k) == F.col(f"_k_{k}") for k in group_by] + [F.col(m) == F.col("_v")]
+        cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in group_by] + [F.col(m) == F.col("_v")]
         out = out.join(ranks, cond, "left").drop("_v", *[f"_k_{k}" for k in group_by])
     return out
 

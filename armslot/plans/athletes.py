@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armslot.operators.quantiles import exact_quantiles
+from armslot.operators.ranking import join_on_keys
 from armslot.plans.grains import materialized, pitch_grain, session_means
 from armslot.presets import FASTBALLS
 from armslot.sources.tables import read_table
@@ -49,7 +50,7 @@ def athlete_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = materialized(rows)
     q = exact_quantiles(rows, "pitch_speed_mph", (0.10, 0.50, 0.90), ["athlete_id"])
     top = rows.groupBy("athlete_id").agg(F.max("pitch_speed_mph").alias("max_speed"))
-    return q.join(top, "athlete_id").select("athlete_id", "n", "p10", "p50", "p90", "max_speed")
+    return join_on_keys(q, top, ["athlete_id"]).select("athlete_id", "n", "p10", "p50", "p90", "max_speed")
 
 
 # The identity map stated in SQL (DuckDB dialect) over the input-table views.
@@ -62,3 +63,32 @@ FROM athletes a LEFT JOIN per_user p ON p.user_id = a.user_id
 WHERE a.athlete_id IS NOT NULL
 GROUP BY a.athlete_id
 """
+
+
+def athlete_monthly_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per athlete and calendar month: fastball session rows, their mean and
+    best mean speed, to follow an athlete's velocity development over time.
+
+    One grouped aggregate over the session grain (map-side combined); the
+    month is the first day of the session date's month.
+    """
+    sm = session_means(spark, data_dir)
+    fast = sm.where(F.col("pitch_type").isin(*FASTBALLS) & F.col("pitch_speed_mph").isNotNull())
+    return fast.groupBy("athlete_id", F.trunc("session_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg("pitch_speed_mph").alias("mean_speed"),
+        F.max("pitch_speed_mph").alias("best_speed"),
+    )
+
+
+def speed_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fastball speed by playing level at pitch grain: pitches, athletes, and
+    the exact 10th, 50th and 90th percentiles of valid speeds (above 0, at
+    most 110), to compare college, pro, high-school and youth cohorts."""
+    speed = F.col("pitch_speed_mph")
+    rows = pitch_grain(spark, data_dir).where(F.col("pitch_type").isin(*FASTBALLS) & (speed > 0) & (speed <= 110))
+    rows = materialized(rows.select("playing_level", "athlete_id", "pitch_speed_mph"))
+    q = exact_quantiles(rows, "pitch_speed_mph", (0.10, 0.50, 0.90), ["playing_level"])
+    people = rows.groupBy(F.col("playing_level").alias("_level")).agg(F.count_distinct("athlete_id").alias("n_athletes"))
+    joined = q.join(people, F.col("playing_level").eqNullSafe(F.col("_level")), "left")
+    return joined.select("playing_level", F.col("n").alias("n_pitches"), "n_athletes", "p10", "p50", "p90")

@@ -192,3 +192,22 @@ def test_approx_distinct_athletes_exact_when_small(spark, odd_dir, odd_sm):
     for b, grp in fast.groupby(fast["velo_bucket"].fillna("<null>")):
         want[None if b == "<null>" else b] = grp["athlete_id"].nunique()
     assert got == want
+
+
+def test_monthly_speed_and_level_profile(spark, odd_dir, odd_tables, odd_sm):
+    got = {(r["athlete_id"], r["month"]): r for r in athletes.athlete_monthly_speed(spark, odd_dir).collect()}
+    fast = odd_sm[odd_sm["pitch_type"].isin(["FF", "SI"]) & odd_sm["pitch_speed_mph"].notna()].copy()
+    fast["month"] = fast["session_date"].map(lambda d: d.replace(day=1))
+    want = fast.groupby(["athlete_id", "month"])["pitch_speed_mph"].agg(["count", "mean", "max"])
+    assert len(got) == len(want)
+    for (aid, month), w in want.iterrows():
+        r = got[(int(aid), month)]
+        assert r["n_rows"] == w["count"] and r["best_speed"] == w["max"]
+        assert r["mean_speed"] == pytest.approx(w["mean"], rel=1e-12)
+    lv = {r["playing_level"]: r for r in athletes.speed_by_level(spark, odd_dir).collect()}
+    g = brute.pitch_grain(odd_tables)
+    g = g[g["pitch_type"].isin(["FF", "SI"]) & (g["pitch_speed_mph"] > 0) & (g["pitch_speed_mph"] <= 110)]
+    for level, grp in g.groupby(g["playing_level"].fillna("<null>")):
+        r = lv[None if level == "<null>" else level]
+        assert r["n_pitches"] == len(grp) and r["n_athletes"] == grp["athlete_id"].nunique()
+        assert r["p50"] == pytest.approx(brute.type7(grp["pitch_speed_mph"].to_numpy(float), 0.5), rel=1e-12)

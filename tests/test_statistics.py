@@ -222,3 +222,12 @@ def test_rmcorr_inference_against_tables():
     out = within_subject.rmcorr_inference(0.5, 30)
     assert out["ci_low"] < 0.5 < out["ci_high"]
     assert within_subject.rmcorr_inference(1.0, 30)["p_value"] is None
+
+
+def test_quantiles_and_ranks_keep_a_null_group(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0), ("a", None)], "g string, v double")
+    q = {r["g"]: r for r in quantiles.exact_quantiles(df, "v", (0.5,), ["g"]).collect()}
+    assert q[None]["p50"] == 2.0 and q[None]["n"] == 2
+    assert q["a"]["p50"] == 2.0 and q["a"]["n_missing"] == 1
+    rc = {(r["g"], r["v"]): r["cum"] for r in ranking.running_counts(df, ["g"], "v").collect()}
+    assert rc == {(None, 1.0): 1, (None, 3.0): 2, ("a", 2.0): 1}
