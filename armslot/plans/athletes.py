@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from armslot.operators.quantiles import exact_quantiles
 from armslot.operators.ranking import join_on_keys
-from armslot.plans.grains import materialized, pitch_grain, session_means
+from armslot.plans.grains import SESSION_MEANS_SQL, materialized, pitch_grain, session_means
 from armslot.presets import FASTBALLS
 from armslot.sources.tables import read_table
 
@@ -92,3 +92,11 @@ def speed_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     people = rows.groupBy(F.col("playing_level").alias("_level")).agg(F.count_distinct("athlete_id").alias("n_athletes"))
     joined = q.join(people, F.col("playing_level").eqNullSafe(F.col("_level")), "left")
     return joined.select("playing_level", F.col("n").alias("n_pitches"), "n_athletes", "p10", "p50", "p90")
+
+# The per-athlete overview stated in SQL (DuckDB dialect).
+ATHLETE_SESSION_SUMMARY_SQL = f"""
+SELECT athlete_id, COUNT(*) AS n_rows, min(session_date) AS first_date, max(session_date) AS last_date,
+       list_sort(list(DISTINCT name)) AS names,
+       max(pitch_speed_mph) FILTER (WHERE pitch_type IN ('FF', 'SI')) AS best_fastball_speed
+FROM ({SESSION_MEANS_SQL}) GROUP BY athlete_id
+"""

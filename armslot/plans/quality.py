@@ -103,3 +103,20 @@ METRIC_NULL_PROFILE_SQL = "\n UNION ALL ".join(
     for m in MEASURES
 )
 METRIC_NULL_PROFILE_SQL = f"WITH grain AS ({PITCH_GRAIN_SQL}) " + METRIC_NULL_PROFILE_SQL
+
+QUARANTINE_BAD_PITCHES_SQL = f"""
+WITH g AS (
+  SELECT grain.*, s.session_id IS NOT NULL AS found
+  FROM ({PITCH_GRAIN_SQL}) grain LEFT JOIN (SELECT DISTINCT session_id FROM sessions) s ON s.session_id = grain.session_id
+), r AS (
+  SELECT pitch_id, list_sort(list_filter([
+      CASE WHEN NOT found THEN 'orphan_session' END,
+      CASE WHEN found AND athlete_id IS NULL THEN 'no_athlete' END,
+      CASE WHEN found AND session_date IS NULL THEN 'bad_date' END,
+      CASE WHEN pitch_speed_mph IS NULL THEN 'null_speed' END,
+      CASE WHEN velo_bucket IS NULL AND pitch_speed_mph IS NOT NULL THEN 'speed_out_of_range' END,
+      CASE WHEN p_throws IS NULL OR pitch_type IS NULL OR session_weight IS NULL THEN 'missing_key' END
+    ], lambda x: x IS NOT NULL)) AS reasons
+  FROM g)
+SELECT pitch_id, reasons FROM r WHERE len(reasons) > 0
+"""

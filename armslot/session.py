@@ -8,11 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC timestamps, adaptive execution with skew-join
-# splitting (one athlete may throw a third of all pitches), and no UI server.
+# splitting (one athlete may throw a third of all pitches) and post-shuffle
+# partitions sized to ~256 MB (so spark.sql.shuffle.partitions can be set
+# generously, e.g. input bytes / 128 MB, and adaptive execution coalesces), and
+# no UI server.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
