@@ -46,19 +46,36 @@ def density_setup(df: DataFrame, value: str) -> dict | None:
     return {"n": n, "lo": s["lo"], "hi": s["hi"], "h": h}
 
 
+# Beyond this many bandwidths exp(-u^2 / 2) underflows to exactly 0.0 in
+# double (at about 38.6), so skipping those grid points leaves every sum
+# bit-for-bit unchanged.
+_SUPPORT = 40.0
+
+
 def _grid_contributions(weighted: DataFrame, at: str, weight: str, setup: dict, points: int) -> DataFrame:
-    """Sum of weight * Gaussian kernel at every grid point, one row per k."""
+    """Sum of weight * Gaussian kernel at every grid point, one row per k.
+
+    Each value emits only the grid points within ``_SUPPORT`` bandwidths of
+    it; with a small bandwidth (large n) that is a narrow window of the grid.
+    """
     lo, hi, h, n = setup["lo"], setup["hi"], setup["h"], setup["n"]
-    k = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k")
+    step = (hi - lo) / (points - 1) if hi > lo else 1.0
+    v = F.col(at)
+    first = F.greatest(F.lit(0), F.floor((v - F.lit(_SUPPORT * h) - F.lit(lo)) / F.lit(step)).cast("int") - 1)
+    last = F.least(F.lit(points - 1), F.ceil((v + F.lit(_SUPPORT * h) - F.lit(lo)) / F.lit(step)).cast("int") + 1)
+    k = F.explode(F.sequence(first, F.greatest(first, last))).alias("k")
     rows = weighted.select(F.col(at).alias("_v"), F.col(weight).alias("_w"), k)
     gx = grid_point(F.col("k"), lo, hi, points)
     u = (gx - F.col("_v")) / F.lit(h)
     term = F.col("_w") * F.exp(F.lit(-0.5) * u * u)
     dens = rows.groupBy("k").agg(F.sum(term).alias("_s"))
-    return dens.select(
-        F.col("k").cast("int").alias("k"),
+    # Grid points far from every value get no terms: their density is 0.
+    grid = weighted.sparkSession.range(points).select(F.col("id").cast("int").alias("k"))
+    out = grid.join(dens, "k", "left")
+    return out.select(
+        "k",
         grid_point(F.col("k"), lo, hi, points).alias("x"),
-        (F.col("_s") / F.lit(n * h * _ROOT_2PI)).alias("density"),
+        (F.coalesce(F.col("_s"), F.lit(0.0)) / F.lit(n * h * _ROOT_2PI)).alias("density"),
     )
 
 

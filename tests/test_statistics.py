@@ -231,3 +231,24 @@ def test_quantiles_and_ranks_keep_a_null_group(spark):
     assert q["a"]["p50"] == 2.0 and q["a"]["n_missing"] == 1
     rc = {(r["g"], r["v"]): r["cum"] for r in ranking.running_counts(df, ["g"], "v").collect()}
     assert rc == {(None, 1.0): 1, (None, 3.0): 2, ("a", 2.0): 1}
+
+
+def test_density_far_grid_points_are_zero(spark):
+    # A tight cluster plus two distant outliers: the bandwidth is small, so
+    # grid points between them are far beyond every kernel and must still
+    # appear, with density 0.
+    vals = [(i * 0.01,) for i in range(40)] + [(1000.0,), (1000.5,)]
+    df = spark.createDataFrame(vals, "v double")
+    rows = sorted(density.kernel_density(spark, df, "v").collect(), key=lambda r: r["k"])
+    assert [r["k"] for r in rows] == list(range(512))
+    v = np.array([x[0] for x in vals])
+    n, sd = len(v), v.std(ddof=1)
+    iqr = brute.type7(v, 0.75) - brute.type7(v, 0.25)
+    h = 0.9 * min(sd, iqr / 1.34) * n ** (-0.2)
+    # The grid is checked against linspace; the densities are evaluated at the
+    # job's own grid points, since far in the tails one ulp of x changes them.
+    grid = np.array([r["x"] for r in rows])
+    assert np.allclose(grid, np.linspace(v.min(), v.max(), 512), rtol=1e-12)
+    want = np.exp(-0.5 * ((grid[:, None] - v[None, :]) / h) ** 2).sum(axis=1) / (n * h * math.sqrt(2 * math.pi))
+    assert np.allclose([r["density"] for r in rows], want, rtol=1e-9, atol=0)
+    assert rows[256]["density"] == 0.0
