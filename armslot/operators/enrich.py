@@ -73,3 +73,31 @@ def build_pitch_grain(
     out = out.withColumn("velo_bucket", velo_bucket("pitch_speed_mph"))
     flag = [F.coalesce(F.col("_session_found"), F.lit(False)).alias("_session_found")] if keep_session_flag else []
     return out.select(*PITCH_GRAIN_COLUMNS, *flag)
+
+
+def build_session_means(
+    pitch_metrics: DataFrame,
+    pitch_energy: DataFrame,
+    sessions: DataFrame,
+    athletes: DataFrame,
+    digits: int = 2,
+) -> DataFrame:
+    """The session grain, pre-aggregated before the session join.
+
+    Pitches are first rolled up to (session, hand, pitch type) as exact,
+    mergeable sums; that much smaller table is joined to the session
+    dimension and the partial sums are added up by the six session keys.  The
+    result equals rolling up the enriched pitch grain, but the join reads a
+    fraction of the rows, and a session holding a tenth of all pitches
+    collapses to a handful of rows before any shuffle by session.
+    """
+    from armslot.operators.rollup import means_from_sums, merge_sums, rollup_sums
+
+    pm = clean_doubles(latest_versions(pitch_metrics).drop("captured_at", "processed_at", "model_version"))
+    pe = latest_versions_grouped(pitch_energy.select("pitch_id", *ENERGY_MEASURES, "processed_at"))
+    pe = clean_doubles(pe.select("pitch_id", *ENERGY_MEASURES))
+    pitches = pm.join(pe, "pitch_id", "left")
+    partial = rollup_sums(pitches, ("session_id", "p_throws", "pitch_type"))
+    dim = session_dimension(sessions, athletes).select("session_id", "athlete_id", "name", "session_date", "session_weight")
+    keyed = partial.join(dim, "session_id", "inner")
+    return means_from_sums(merge_sums(keyed.drop("session_id")), digits=digits)

@@ -58,3 +58,10 @@ def session_rollup(
     dropped, and the speed bucket is taken from the rounded mean speed.
     """
     return means_from_sums(rollup_sums(df, keys, measures), keys, measures, digits)
+
+
+def merge_sums(state: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataFrame:
+    """Combine partial group states (from partitions, batches or finer
+    groups) into one state row per key; rows with a null key are dropped."""
+    cols = [c for c in state.columns if c.startswith("_")]
+    return state.dropna(subset=list(keys)).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols])

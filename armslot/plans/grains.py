@@ -14,8 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from armslot.operators.cohort import default_cohort
-from armslot.operators.enrich import build_pitch_grain
-from armslot.operators.rollup import session_rollup
+from armslot.operators.enrich import build_pitch_grain, build_session_means
 from armslot.presets import (
     DEFAULT_BUCKETS,
     ENERGY_MEASURES,
@@ -38,8 +37,10 @@ def pitch_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session grain: the pitch grain rolled up by athlete, date, hand, pitch
-    type and weight, every measure averaged to two places."""
-    return session_rollup(pitch_grain(spark, data_dir))
+    type and weight, every measure averaged to two places (pre-aggregated
+    per session before the session join)."""
+    t = read_inputs(spark, data_dir)
+    return build_session_means(t["pitch_metrics"], t["pitch_energy"], t["sessions"], t["athletes"])
 
 
 def cohort(
