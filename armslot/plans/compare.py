@@ -40,7 +40,8 @@ def zoomed_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear, quadratic and cubic fits of speed on shoulder internal
     rotation velocity over the default cohort, with R squared and r."""
-    return moments.polynomial_fits(spark, cohort(spark, data_dir, materialize=True), "max_shoulder_ir_velo", DEFAULT_Y)
+    c = cohort(spark, data_dir, materialize=True, columns=["max_shoulder_ir_velo", DEFAULT_Y])
+    return moments.polynomial_fits(spark, c, "max_shoulder_ir_velo", DEFAULT_Y)
 
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +53,15 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def zoomed_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded report of the three fits of speed on arm angle inside the
     zoom range box."""
-    zoomed = range_box_filter(cohort(spark, data_dir, materialize=True), DEFAULT_X, DEFAULT_Y, ZOOM_BOX)
+    zoomed = range_box_filter(cohort(spark, data_dir, materialize=True, columns=[DEFAULT_X, DEFAULT_Y]), DEFAULT_X, DEFAULT_Y, ZOOM_BOX)
     return moments.model_report(moments.polynomial_fits(spark, zoomed, DEFAULT_X, DEFAULT_Y))
 
 
 def fitted_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear, quadratic and cubic fits of speed on arm angle evaluated at
     80 even steps across the cohort's arm-angle range, for drawing."""
-    return moments.fitted_curves(spark, cohort(spark, data_dir, materialize=True), DEFAULT_X, DEFAULT_Y)
+    c = cohort(spark, data_dir, materialize=True, columns=[DEFAULT_X, DEFAULT_Y])
+    return moments.fitted_curves(spark, c, DEFAULT_X, DEFAULT_Y)
 
 
 # ----------------------------------------------------------------------------
@@ -132,7 +134,7 @@ def row_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     versus elbow varus moment chart: values to one place and their
     at-or-below percentile ranks as ordinals, plus the row's speed."""
     x, y = DEFAULT_X, "elbow_varus_moment"
-    c = cohort(spark, data_dir, materialize=True)
+    c = cohort(spark, data_dir, materialize=True, columns=[*SESSION_KEYS, x, y, DEFAULT_Y])
     hit = nearest(c, x, y, PROFILE_PROBE).select("name", "session_date", x, y, DEFAULT_Y).collect()
     if not hit:
         return spark.createDataFrame([], PROFILE_SCHEMA)

@@ -49,6 +49,7 @@ def cohort(
     buckets: Sequence[str] = DEFAULT_BUCKETS,
     types: Sequence[str] | None = FASTBALLS,
     materialize: bool = False,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Default comparison cohort: fastball session rows whose rounded mean
     speed is in the six buckets above 75 and up to 110 mph.
@@ -56,8 +57,12 @@ def cohort(
     ``materialize`` writes it once to the shared checkpoint folder, for jobs
     that scan the cohort several times (moments, then sums; counts, then
     ranks) instead of rebuilding the grain from the raw tables each time.
+    ``columns`` projects first, so only the measures a job uses are averaged
+    and written.
     """
     out = default_cohort(session_means(spark, data_dir), buckets, types)
+    if columns is not None:
+        out = out.select(*columns)
     return materialized(out) if materialize else out
 
 
