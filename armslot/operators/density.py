@@ -61,9 +61,12 @@ def _grid_contributions(weighted: DataFrame, at: str, weight: str, setup: dict,
     lo, hi, h, n = setup["lo"], setup["hi"], setup["h"], setup["n"]
     step = (hi - lo) / (points - 1) if hi > lo else 1.0
     v = F.col(at)
+    every = F.sequence(F.lit(0), F.lit(points - 1))
     first = F.greatest(F.lit(0), F.floor((v - F.lit(_SUPPORT * h) - F.lit(lo)) / F.lit(step)).cast("int") - 1)
     last = F.least(F.lit(points - 1), F.ceil((v + F.lit(_SUPPORT * h) - F.lit(lo)) / F.lit(step)).cast("int") + 1)
-    k = F.explode(F.sequence(first, F.greatest(first, last))).alias("k")
+    # Equal values: every grid point lies on them.
+    near = F.sequence(first, F.greatest(first, last)) if hi > lo else every
+    k = F.explode(near).alias("k")
     rows = weighted.select(F.col(at).alias("_v"), F.col(weight).alias("_w"), k)
     gx = grid_point(F.col("k"), lo, hi, points)
     u = (gx - F.col("_v")) / F.lit(h)

@@ -38,9 +38,12 @@ def pair_stats(df: DataFrame, x: str, y: str, group_by: Sequence[str] = ()) -> D
         F.regr_sxy(yc, xc).alias("_sxy"),
         F.regr_avgx(yc, xc).alias("_mx"),
         F.regr_avgy(yc, xc).alias("_my"),
+        # Rounding can leave a constant with a tiny sum of squares.
+        (F.min(F.when(yc.isNotNull(), xc)) < F.max(F.when(yc.isNotNull(), xc))).alias("_x_varies"),
+        (F.min(F.when(xc.isNotNull(), yc)) < F.max(F.when(xc.isNotNull(), yc))).alias("_y_varies"),
     ]
     g = df.groupBy(*group_by).agg(*aggs) if group_by else df.agg(*aggs)
-    ok = (F.col("n") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0)
+    ok = (F.col("n") >= 2) & F.col("_x_varies") & F.col("_y_varies") & (F.col("_sxx") > 0) & (F.col("_syy") > 0)
     r = F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy"))
     slope = F.col("_sxy") / F.col("_sxx")
     return g.select(
@@ -78,6 +81,8 @@ def polynomial_moments(df: DataFrame, x: str, y: str, max_degree: int = 3) -> di
         F.min("x").alias("xmin"),
         F.max("x").alias("xmax"),
         F.avg("y").alias("my"),
+        F.min("y").alias("ymin"),
+        F.max("y").alias("ymax"),
     ).collect()[0].asDict()
     n = first["n"]
     out = {"n": n, **first}
@@ -97,6 +102,8 @@ def polynomial_moments(df: DataFrame, x: str, y: str, max_degree: int = 3) -> di
     ]
     second = pairs.agg(*aggs).collect()[0].asDict()
     out.update(second)
+    if first["ymin"] == first["ymax"]:
+        out["sst"] = 0.0
     out["sx_used"] = sx
     if first["xmin"] == first["xmax"]:
         distinct = 1

@@ -84,20 +84,30 @@ def percentile_at_or_below(cum: str | Column, total: str | Column) -> Column:
     return (ratio_round(cum, total, 2) * 100).cast("int")
 
 
+def _steps(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group, the smallest value of each percentile as ``_steps``, an array
+    of at most 101 ``(low, pct)``."""
+    ranks = running_counts(df, keys, value).withColumn("pct", percentile_at_or_below("cum", "total"))
+    lows = ranks.groupBy(*keys, "pct").agg(F.min(value).alias("low"))
+    return lows.groupBy(*keys).agg(F.collect_list(F.struct("low", "pct")).alias("_steps"))
+
+
+def rank_from_steps(value: str) -> Column:
+    """The percentile of a row's value: that of the last step it reaches."""
+    reached = F.filter("_steps", lambda step: step["low"] <= F.col(value))
+    return F.array_max(F.transform(reached, lambda step: step["pct"]))
+
+
 def percentile_rank(df: DataFrame, metrics: Sequence[str], suffix: str = "_pct", group_by: Sequence[str] = ()) -> DataFrame:
     """Adds ``<metric><suffix>``: the share of the group's non-null values at
     or below each row's value (ties count), as a whole percent; null for a
-    null value.  Equal values get equal ranks, the maximum gets 100."""
+    null value.  Equal values get equal ranks, the maximum gets 100.
+
+    Rows look their rank up in the group's steps, so no row is moved by value.
+    """
     out = df
     for m in metrics:
-        rc = running_counts(df, group_by, m)
-        ranks = rc.select(
-            *[F.col(k).alias(f"_k_{k}") for k in group_by],
-            F.col(m).alias("_v"),
-            percentile_at_or_below("cum", "total").alias(m + suffix),
-        )
-        cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in group_by] + [F.col(m) == F.col("_v")]
-        out = out.join(ranks, cond, "left").drop("_v", *[f"_k_{k}" for k in group_by])
+        out = join_on_keys(out, _steps(df, group_by, m), group_by, "left").withColumn(m + suffix, rank_from_steps(m)).drop("_steps")
     return out
 
 
@@ -112,11 +122,8 @@ def percentile_rank_long(df: DataFrame, ids: Sequence[str], metrics: Sequence[st
     """Long form ``(ids..., metric, value, pct)`` with the at-or-below rank of
     every row on every metric."""
     lf = long_form(df, ids, metrics)
-    rc = running_counts(lf, ["metric"], "value").select(
-        F.col("metric").alias("_m"), F.col("value").alias("_v"), percentile_at_or_below("cum", "total").alias("pct")
-    )
-    out = lf.join(rc, (F.col("metric") == F.col("_m")) & (F.col("value") == F.col("_v")), "left")
-    return out.select(*ids, "metric", "value", "pct")
+    out = join_on_keys(lf, _steps(lf, ["metric"], "value"), ["metric"], "left")
+    return out.select(*ids, "metric", "value", rank_from_steps("value").alias("pct"))
 
 
 def share_below(values: Sequence[float], col: str) -> list[Column]:

@@ -142,6 +142,12 @@ def _pair_sum_batches(names: list[str], subject: str | None):
                 sx = x.T @ m
                 sxx = (x * x).T @ m
                 sxy = x.T @ x
+                # Range of each metric over the rows where its partner is present.
+                low, high = np.empty((k, k)), np.empty((k, k))
+                for j in range(k):
+                    both = mask & mask[:, j : j + 1]
+                    low[:, j] = np.where(both, vals, np.inf).min(axis=0)
+                    high[:, j] = np.where(both, vals, -np.inf).max(axis=0)
                 out = {
                     "pair": np.arange(len(iu), dtype=np.int32),
                     "n": n[iu, ju].astype(np.int64),
@@ -150,6 +156,10 @@ def _pair_sum_batches(names: list[str], subject: str | None):
                     "sxx": sxx[iu, ju],
                     "syy": sxx[ju, iu],
                     "sxy": sxy[iu, ju],
+                    "x_low": low[iu, ju],
+                    "x_high": high[iu, ju],
+                    "y_low": low[ju, iu],
+                    "y_high": high[ju, iu],
                 }
                 frame = pd.DataFrame(out)
                 frame = frame[frame["n"] > 0]
@@ -167,10 +177,10 @@ def pairwise_sums(df: DataFrame, metrics: Sequence[str], subject: str | None = N
 
     Values are shifted by their subject mean (or overall mean) first, so the
     raw power sums do not cancel.  The per-row work is vectorised matrix
-    products inside ``mapInPandas`` over Arrow batches; each partition is only
-    sorted locally by subject (no shuffle), so a batch touches few subjects,
-    and a subject holding a third of all rows is spread over many batches and
-    tasks.  The partial sums are then added exactly by a Spark aggregate.
+    products inside ``mapInPandas`` over Arrow batches.  Rows are first brought
+    together by subject, so the sums per subject do not grow with the number of
+    partitions; adaptive execution splits a subject that holds a third of all
+    rows over several tasks.  The partial sums are then added exactly by a Spark aggregate.
     """
     names = sorted(metrics)
     keys = [subject] if subject else []
@@ -179,22 +189,32 @@ def pairwise_sums(df: DataFrame, metrics: Sequence[str], subject: str | None = N
         rows = rows.where(F.col(subject).isNotNull())
         means = rows.groupBy(subject).agg(*[F.avg(m).alias(f"_m_{m}") for m in names])
         shifted = rows.join(means, subject).select(subject, *[(F.col(m) - F.col(f"_m_{m}")).alias(m) for m in names])
-        shifted = shifted.sortWithinPartitions(subject)
+        shifted = shifted.hint("rebalance", subject).sortWithinPartitions(subject)
     else:
         avg = rows.agg(*[F.avg(m).alias(m) for m in names]).collect()[0]
         shifted = rows.select(*[(F.col(m) - F.lit(avg[m] if avg[m] is not None else 0.0)).alias(m) for m in names])
     shifted = shifted.select(*keys, *[F.coalesce(F.col(m), F.lit(float("nan"))).alias(m) for m in names])
     key_type = f"{subject} {dict(df.dtypes)[subject]}, " if subject else ""
     schema = key_type + "pair int, n long, sx double, sy double, sxx double, syy double, sxy double"
+    schema += ", x_low double, x_high double, y_low double, y_high double"
     parts = shifted.mapInPandas(_pair_sum_batches(names, subject), schema)
-    tot = parts.groupBy(*keys, "pair").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    tot = parts.groupBy(*keys, "pair").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")],
+        (F.min("x_low") < F.max("x_high")).alias("x_varies"),
+        (F.min("y_low") < F.max("y_high")).alias("y_varies"),
+    )
     nd = F.col("n").cast("double")
     return tot.select(
         *keys,
         "pair",
         "n",
-        F.greatest(F.col("sxx") - F.col("sx") * F.col("sx") / nd, F.lit(0.0)).alias("sxx"),
-        F.greatest(F.col("syy") - F.col("sy") * F.col("sy") / nd, F.lit(0.0)).alias("syy"),
+        # A constant metric has none, whatever rounding left in the sums.
+        F.when(F.col("x_varies"), F.greatest(F.col("sxx") - F.col("sx") * F.col("sx") / nd, F.lit(0.0)))
+        .otherwise(0.0)
+        .alias("sxx"),
+        F.when(F.col("y_varies"), F.greatest(F.col("syy") - F.col("sy") * F.col("sy") / nd, F.lit(0.0)))
+        .otherwise(0.0)
+        .alias("syy"),
         (F.col("sxy") - F.col("sx") * F.col("sy") / nd).alias("sxy"),
     )
 
@@ -206,11 +226,17 @@ def _pair_names(pairs_col: str, metrics: Sequence[str]) -> list[Column]:
     return [F.get(xs, F.col(pairs_col)).alias("metric_x"), F.get(ys, F.col(pairs_col)).alias("metric_y")]
 
 
+def _with_every_pair(found: DataFrame, metrics: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Adds the pairs that share no row, with counts of 0."""
+    pairs = found.sparkSession.range(len(metric_pairs(metrics))).select(F.col("id").cast("int").alias("pair"))
+    return pairs.join(found, "pair", "left").fillna(0, list(counts))
+
+
 def correlation_matrix(df: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Pearson r of every unordered metric pair over pairwise complete rows:
     ``(metric_x, metric_y, n, r)`` with metric_x < metric_y; pairs without any
-    complete row are absent."""
-    g = pairwise_sums(df, metrics)
+    complete row have n = 0."""
+    g = _with_every_pair(pairwise_sums(df, metrics), metrics, ["n"])
     ok = F.col("n") >= 2
     return g.select(
         *_pair_names("pair", metrics),
@@ -230,4 +256,5 @@ def rmcorr_matrix(df: DataFrame, subject: str, metrics: Sequence[str]) -> DataFr
         F.sum("syy").alias("syy"),
         F.sum("sxy").alias("sxy"),
     )
+    tot = _with_every_pair(tot, metrics, ["n_pitches", "n_athletes"])
     return tot.select(*_pair_names("pair", metrics), "n_pitches", "n_athletes", _r(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("r"))

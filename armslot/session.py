@@ -40,9 +40,11 @@ def shared_dir(spark: SparkSession) -> str:
     It must be a shared file system path (HDFS, S3, a mounted volume); the
     library never falls back to a machine-local temporary folder.
     """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
+    # Spark adds a folder of its own per application, which a rerun would not
+    # find again; tables go to the configured folder itself.
+    found = spark.conf.get("spark.checkpoint.dir", None)
+    if not found and spark.sparkContext.getCheckpointDir():
+        found = posixpath.dirname(spark.sparkContext.getCheckpointDir().rstrip("/"))
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

@@ -13,6 +13,9 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "dateFormat": "yyyy-MM-dd",
+    # Names keep their outer spaces.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
