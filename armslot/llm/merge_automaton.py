@@ -34,7 +34,7 @@ from armslot.llm.pieces import PieceTable, tokenizer_path
 
 VOCABULARY = "byte_bpe_50k.json"
 # Transitions remembered per Python worker.
-TABLE_SIZE = 1_000_000
+TABLE_SIZE = 250_000
 
 
 def byte_characters() -> dict[str, int]:

@@ -18,7 +18,7 @@ from armslot.plans.grains import materialized
 WEIGHTS = (5, 2, 1)
 PERCENT = 150
 MOST_COPIES = 2
-BINS = 4096
+BINS = 1024  # per unit of rank
 
 
 def shared_out(items: DataFrame, group: list[str], weight: str, most: str, total: Column, name: str) -> DataFrame:
@@ -57,9 +57,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], percent: int, mos
 
 
 def _rank(draw: Column, chance: Column) -> Column:
-    """Random odds over inclusion odds, brought from 0..infinity to 0..1."""
-    ratio = draw * (1 - chance) / ((1 - draw) * chance)
-    return F.when(chance > 0, ratio / (1 + ratio))
+    """Logarithm of random odds over inclusion odds: evenly spread at any chance."""
+    return F.when(chance > 0, F.log2(draw * (1 - chance) / ((1 - draw) * chance)))
 
 
 def mix(
@@ -125,7 +124,7 @@ def mix(
         F.coalesce(F.max(F.when(F.col("taken"), F.col("rank"))), F.first("_bin.bin") / BINS).alias("cut")
     )
     plan = plan.join(cuts, F.col("_class.source").eqNullSafe(F.col("source")), "left").drop("source")
-    plan = materialized(plan.select("_class", "whole", "chance", F.coalesce("cut", F.lit(1.0)).alias("cut")))
+    plan = materialized(plan.select("_class", "whole", "chance", F.coalesce("cut", F.lit(float("inf"))).alias("cut")))
 
     rows = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"),

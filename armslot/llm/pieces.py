@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 # Pieces remembered per Python worker, and the longest one remembered; beyond
 # these, pieces are simply tokenized again.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 LONGEST = 64
 
 
