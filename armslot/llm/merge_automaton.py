@@ -19,31 +19,25 @@ emits the labels of the arcs.
 from __future__ import annotations
 
 import json
-import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+from ahocorasick import Automaton as Trie
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import pre_tokenizers
+from tokenizers import Tokenizer
 
 from armslot.llm.columns import documents
-from armslot.llm.pieces import PieceTable, tokenizer_path
+from armslot.llm.pieces import BYTE_LEVEL, TextTable, byte_characters, tokenizer_path
 
 VOCABULARY = "byte_bpe_50k.json"
 # Transitions remembered per Python worker.
 TABLE_SIZE = 250_000
 
 
-def byte_characters() -> dict[str, int]:
-    """The printable character that stands for each byte in the vocabulary file."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class MergeAutomaton:
     """Tokens as arcs between states built by merge gadgets."""
 
@@ -51,6 +45,10 @@ class MergeAutomaton:
         self.labels: dict[int, str] = {i: x for x, i in vocab.items()}
         self.ids = vocab
         self._longest = max(map(len, vocab), default=0)
+        # Bounds the search for the longest arc that spells the next characters.
+        self._prefixes = Trie()
+        for label, i in vocab.items():
+            self._prefixes.add_word(label, i)
         size = max(vocab.values(), default=-1) + 1
         # The gadget that made each token (-1: a byte) and the two it joins.
         self._made, self._parts = [-1] * size, [(-1, -1)] * size
@@ -101,7 +99,8 @@ class MergeAutomaton:
         ids, end = self.ids, len(word)
         path: list[int] = []
         failed: set[int] = set()
-        start, stop = 0, min(end, self._longest)
+        reach, longest = self._prefixes.longest_prefix, self._longest
+        start, stop = 0, reach(word)
         while start < end:
             while stop > start:
                 token = ids.get(word[start:stop])
@@ -111,7 +110,7 @@ class MergeAutomaton:
             if stop > start:
                 path.append(token)
                 start = stop
-                stop = min(end, start + self._longest)
+                stop = start + reach(word[start : start + longest])
             else:
                 failed.add(start)
                 stop = start - 1
@@ -119,6 +118,10 @@ class MergeAutomaton:
         return path
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}i", *ids)
+
+
 class ByteBpe:
     """Encoder and decoder for one byte-level BPE vocabulary file."""
 
@@ -127,26 +130,17 @@ class ByteBpe:
             described = json.load(file)
         merges = [tuple(x) if isinstance(x, list) else tuple(x.split(" ")) for x in described["model"]["merges"]]
         self._automaton = MergeAutomaton(described["model"]["vocab"], merges)
-        self._split = pre_tokenizers.ByteLevel(add_prefix_space=False)
-        self._special = {x["content"]: x["id"] for x in described["added_tokens"]}
-        self._special_pattern = re.compile("(" + "|".join(map(re.escape, self._special)) + ")")
+        special = {x["content"]: x["id"] for x in described["added_tokens"]}
         to_byte = byte_characters()
         self._bytes = {i: bytes(to_byte[c] for c in label) for i, label in self._automaton.labels.items()}
-        self._bytes |= {i: content.encode() for content, i in self._special.items()}
-        self._pieces = PieceTable(lambda pieces: [self._encode_piece(x) for x in pieces])
-
-    def _encode_piece(self, piece: str) -> bytes:
-        ids: list[int] = []
-        for part in self._special_pattern.split(piece) if self._special else [piece]:
-            if part in self._special:
-                ids.append(self._special[part])
-            elif part:
-                for word, _ in self._split.pre_tokenize_str(part):
-                    ids += self._automaton.encode(word)
-        return np.array(ids, "<i4").tobytes()
+        self._bytes |= {i: content.encode() for content, i in special.items()}
+        alone = {content: _packed([i]) for content, i in special.items()}
+        self._table = TextTable(
+            Tokenizer.from_file(path), BYTE_LEVEL, lambda x: _packed(self._automaton.encode(x)), alone
+        )
 
     def encode(self, text: str | None) -> np.ndarray:
-        return np.frombuffer(b"".join(self._pieces.values(text)) if text else b"", "<i4")
+        return np.frombuffer(b"".join(self._table.values(text)), "<i4")
 
     def decode(self, ids: np.ndarray | None) -> str:
         """The text that the ids spell; broken UTF-8 becomes replacement characters."""

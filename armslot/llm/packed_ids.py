@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from armslot.llm.columns import documents
-from armslot.llm.pieces import PieceTable, tokenizer_path
+from armslot.llm.pieces import BYTE_LEVEL, TextTable, tokenizer_path
 from armslot.session import job_dir
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -124,14 +124,16 @@ def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> tuple[PieceTable, int]:
+def _encoder(path: str) -> tuple[TextTable, int]:
     tokenizer = Tokenizer.from_file(path)
+    merge = tokenizer.model.tokenize
+    special = {x.content: struct.pack("<I", i) for i, x in tokenizer.get_added_tokens_decoder().items()}
 
-    def encode(pieces: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch(pieces, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def merged(piece: str) -> bytes:
+        ids = [x.id for x in merge(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    return PieceTable(encode), max(1, (tokenizer.get_vocab_size() - 1).bit_length())
+    return TextTable(tokenizer, BYTE_LEVEL, merged, special), max(1, (tokenizer.get_vocab_size() - 1).bit_length())
 
 
 def packed(text: Column, path: str, end_id: int = END_ID) -> Column:
@@ -142,7 +144,7 @@ def packed(text: Column, path: str, end_id: int = END_ID) -> Column:
         pieces, bits = _encoder(path)
         end = np.array([end_id], "<u4").tobytes()
         for texts in batches:
-            rows = [np.frombuffer(b"".join(pieces.values(x) if x else []) + end, "<u4") for x in texts]
+            rows = [np.frombuffer(b"".join(pieces.values(x)) + end, "<u4") for x in texts]
             yield pd.DataFrame({"n_tokens": [len(x) for x in rows], "data": [pack(x, bits) for x in rows]})
 
     return encoded(text)

@@ -8,7 +8,7 @@ go through the merges.
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from armslot.llm.columns import documents
-from armslot.llm.pieces import PieceTable, tokenizer_path
+from armslot.llm.pieces import TextTable, tokenizer_path
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
@@ -34,24 +34,15 @@ class TokenCounter:
     """Counts a text's tokens as the tokenizer would produce them."""
 
     def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._whole = whole_tokens(self._tokenizer)
-        special = [x.content for x in self._tokenizer.get_added_tokens_decoder().values()]
-        self._special = re.compile("|".join(map(re.escape, special)))
-        self._pieces = PieceTable(lambda pieces: [self._count_piece(x) for x in pieces])
-
-    def _count_piece(self, piece: str) -> int:
-        # Special tokens are matched in the raw text and count as one each.
-        parts = self._special.split(piece)
-        return len(parts) - 1 + sum(self._count_plain(x) for x in parts if x)
-
-    def _count_plain(self, piece: str) -> int:
-        tokenizer = self._tokenizer
-        pre_tokens = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(piece))
-        return sum(1 if x in self._whole else len(tokenizer.model.tokenize(x)) for x, _ in pre_tokens)
+        tokenizer = Tokenizer.from_file(path)
+        whole, merge = whole_tokens(tokenizer), tokenizer.model.tokenize
+        with open(path, encoding="utf-8") as file:
+            split = json.load(file)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        special = {x.content: 1 for x in tokenizer.get_added_tokens_decoder().values()}
+        self._table = TextTable(tokenizer, split, lambda x: 1 if x in whole else len(merge(x)), special)
 
     def count(self, text: str | None) -> int:
-        return sum(self._pieces.values(text)) if text else 0
+        return sum(self._table.values(text))
 
 
 @lru_cache(maxsize=2)

@@ -103,6 +103,20 @@ def test_tokens_equal_the_library(docs, tmp_path):
         start += len(ids) + 1
 
 
+def test_cuts_equal_the_library_for_any_character():
+    # Made-up texts: white space that libraries class differently, joined
+    # signs, special strings, and characters from all over Unicode.
+    seeds = ["<|endoftext|>", "'s", "\x1c", "\x85", "\u180e", "\u3000", "  ", "\n", "\u0130", "\u00bd", "ab", "9", "\x00"]
+    rng = random.Random(5)
+    words, letters = (Tokenizer.from_file(tokenizer_path(x)) for x in (token_counts.VOCABULARY, merge_automaton.VOCABULARY))
+    counter = token_counts.TokenCounter(tokenizer_path(token_counts.VOCABULARY))
+    codec = merge_automaton.ByteBpe(tokenizer_path(merge_automaton.VOCABULARY))
+    for _ in range(3000):
+        text = "".join(rng.choice([rng.choice(seeds), chr(rng.randrange(0xD800)), chr(rng.randrange(0xE000, 0x110000))]) for _ in range(9))
+        assert counter.count(text) == len(words.encode(text, add_special_tokens=False).ids)
+        assert codec.encode(text).tolist() == letters.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_any_width():
     import numpy as np
 
