@@ -59,17 +59,15 @@ def newer_versions(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return joined.where(F.col("_stored_at").isNull() | (F.col("processed_at") > F.col("_stored_at"))).drop("_stored_at")
 
 
-def merge_pitch_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Upsert one batch of raw pitch rows into the curated version log and
-    return the rows it stored.  Exact re-deliveries and versions not newer
-    than the stored one are not stored again; a replay of ``batch_id`` sees
-    the same earlier batches and writes the same rows."""
-    stored = current_versions(log, before=batch_id)
-    # Materialise the new rows (reliable checkpoint in the shared folder)
-    # before writing: the plan reads the log folder the write replaces.
-    changed = newer_versions(batch, stored).checkpoint()
-    log.write_batch(changed, batch_id)
-    return changed
+def merge_pitch_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
+    """Upsert one batch of raw pitch rows into the curated version log.
+
+    The batch's latest version of each pitch is appended without reading what
+    is stored, so the cost follows the batch and not the table; readers and
+    snapshots keep the latest version over all batches.  A replay of
+    ``batch_id`` replaces the same rows.
+    """
+    log.write_batch(latest_versions(batch), batch_id)
 
 
 def session_deltas(

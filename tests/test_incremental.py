@@ -50,6 +50,16 @@ def test_merge_is_order_independent_and_idempotent(spark, odd_dir):
     assert log.high_watermark() == t["pitch_metrics"].agg(F.max("processed_at")).collect()[0][0]
 
 
+def test_merge_reads_only_the_batch(spark, odd_dir, monkeypatch):
+    log = pitch_log(spark, tempfile.mkdtemp(prefix="append-"))
+    pitches = read_inputs(spark, odd_dir)["pitch_metrics"]
+    merge_pitch_batch(log, pitches, 0)
+    with monkeypatch.context() as patched:
+        patched.setattr(log, "read", lambda *_: pytest.fail("stored pitches were read"))
+        merge_pitch_batch(log, pitches, 1)
+    assert current_versions(log).count() == latest_versions(pitches).count()
+
+
 def test_refresh_equals_full_rebuild(spark, odd_dir):
     t = read_inputs(spark, odd_dir)
     state = SessionMeansState(spark, tempfile.mkdtemp(prefix="refresh-"), t["pitch_energy"], t["sessions"], t["athletes"])
