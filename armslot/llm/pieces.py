@@ -12,15 +12,18 @@ import re
 from collections.abc import Callable
 from typing import Any
 
-import regex
 from tokenizers import Tokenizer
 
-# Pieces remembered per Python worker, and the longest one remembered; beyond
-# these, pieces are simply merged again.
-REMEMBERED = 250_000
+# Pieces remembered per Python worker in each of two generations, and the longest
+# one remembered; beyond these, pieces are simply merged again.
+REMEMBERED = 125_000
 LONGEST = 64
-# The published split pattern of byte-level BPE vocabularies.
-BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The published split pattern of byte-level BPE vocabularies, in the classes of
+# the standard library: letters, digits and signs.
+BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
+
+# Classes of published split patterns, written for the standard library.
+STANDARD_CLASSES = {r"[^\s\p{L}\p{N}]": r"(?:[^\s\w]|_)", r"[\p{L}]": r"[^\W\d_]", r"[\p{N}]": r"\d"}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -54,7 +57,7 @@ class Splitter:
     """
 
     def __init__(self, tokenizer: Tokenizer, pattern: str):
-        self._exact, self._find = tokenizer.pre_tokenizer, regex.compile(pattern).findall
+        self._exact, self._find = tokenizer.pre_tokenizer, re.compile(pattern).findall
         self._same: set[str] = set()
         self._different: set[str] = set()
 
@@ -77,16 +80,22 @@ class Splitter:
 class PieceTable(dict):
     """Values of pieces, computed by ``merge`` when first met.
 
-    ``merge`` takes a piece as :func:`written_in_bytes` gives it.
+    ``merge`` takes a piece as :func:`written_in_bytes` gives it.  A full table
+    becomes the older generation, from which pieces met again move to the new
+    one, so frequent pieces are never forgotten.
     """
 
     def __init__(self, merge: Callable[[str], Any]):
         super().__init__()
         self._merge = merge
+        self._older: dict[str, Any] = {}
 
     def __missing__(self, piece: str) -> Any:
-        value = self._merge(written_in_bytes(piece))
+        value = self._older.pop(piece, None)
+        if value is None:
+            value = self._merge(written_in_bytes(piece))
         if len(self) >= REMEMBERED:
+            self._older = dict(self)
             self.clear()
         if len(piece) <= LONGEST:
             self[piece] = value

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from armslot.llm.columns import documents
-from armslot.llm.pieces import TextTable, tokenizer_path
+from armslot.llm.pieces import STANDARD_CLASSES, TextTable, tokenizer_path
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
@@ -38,6 +38,8 @@ class TokenCounter:
         whole, merge = whole_tokens(tokenizer), tokenizer.model.tokenize
         with open(path, encoding="utf-8") as file:
             split = json.load(file)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        for published, standard in STANDARD_CLASSES.items():
+            split = split.replace(published, standard)
         special = {x.content: 1 for x in tokenizer.get_added_tokens_decoder().values()}
         self._table = TextTable(tokenizer, split, lambda x: 1 if x in whole else len(merge(x)), special)
 
