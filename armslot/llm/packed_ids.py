@@ -39,6 +39,7 @@ END_ID = 0
 MAGIC = b"PKID"
 HEADER = struct.Struct("<4sIIQ")
 BLOCK = 1 << 16
+READ_AT_ONCE = 1 << 20  # ids passed on in one batch, or those of one document
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -208,36 +209,61 @@ def write_packed(docs: DataFrame, path: str, folder: str, end_id: int = END_ID)
     )
 
 
+def _stored(
+    batches: Iterator[pa.RecordBatch], file_folder: str
+) -> Iterator[tuple[pa.RecordBatch, Iterator[np.ndarray]]]:
+    """Batches of an index, each with its documents' ids read one at a time."""
+    system, root = _file_system(file_folder)
+    name, reader = "", None
+
+    def documents_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        nonlocal name, reader
+        for file, first, count in zip(*(batch[c].to_pylist() for c in ("file", "first", "n_tokens"))):
+            if file != name:
+                name, reader = file, PackedReader(system.open_input_file(posixpath.join(root, file)))
+            yield reader.ids(first, count)
+
+    for batch in batches:
+        yield batch, documents_of(batch)
+
+
 def read_packed(index: DataFrame, folder: str) -> DataFrame:
-    """The documents of an index with their ids (array<long>) read from the files."""
+    """The documents of an index with their ids (array<int>) read from the files."""
     file_folder = posixpath.join(folder, "files")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _file_system(file_folder)
-        name, reader = "", None
-        for batch in batches:
-            ids = []
-            for file, first, count in zip(*(batch[c].to_pylist() for c in ("file", "first", "n_tokens"))):
-                if file != name:
-                    name, reader = file, PackedReader(system.open_input_file(posixpath.join(root, file)))
-                ids.append(reader.ids(first, count).astype("<i8"))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(ids, pa.list_(pa.int64()))], names=[*batch.schema.names, "ids"]
-            )
-
-    schema = "doc_id long, file string, first long, n_tokens long, start long, ids array<long>"
+        for batch, documents_ids in _stored(batches, file_folder):
+            start, waiting, n_waiting = 0, [], 0
+            for stop, ids in enumerate(documents_ids, 1):
+                waiting.append(ids.astype("<i4"))
+                n_waiting += len(ids)
+                if n_waiting >= READ_AT_ONCE or stop == batch.num_rows:
+                    part = batch.slice(start, stop - start)
+                    columns = [*part.columns, pa.array(waiting, pa.list_(pa.int32()))]
+                    yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, "ids"])
+                    start, waiting, n_waiting = stop, [], 0
+
+    schema = "doc_id long, file string, first long, n_tokens long, start long, ids array<int>"
     columns = ["doc_id", "file", "first", "n_tokens", "start"]
     return index.select(*columns).sortWithinPartitions("file", "first").mapInArrow(read, schema)
 
 
-def ids_crc32(ids: Column) -> Column:
-    """Unsigned crc32 of the ids as little-endian unsigned 32-bit integers."""
+def stored_checksums(index: DataFrame, folder: str) -> DataFrame:
+    """doc_id, start, n_tokens and ids_crc32 of an index's documents: the unsigned
+    crc32 of their ids, read from the files, as little-endian 32-bit integers.
+
+    The ids stay in the task that reads them, one document at a time.
+    """
+    file_folder = posixpath.join(folder, "files")
 
-    @F.pandas_udf("long")
-    def checked(arrays: pd.Series) -> pd.Series:
-        return arrays.map(lambda x: crc32(x.astype("<u4").tobytes())).astype("int64")
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, documents_ids in _stored(batches, file_folder):
+            sums = pa.array([crc32(ids.tobytes()) for ids in documents_ids], pa.int64())
+            names = ["doc_id", "start", "n_tokens"]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), sums], names=[*names, "ids_crc32"])
 
-    return checked(ids)
+    placed = index.select("doc_id", "start", "n_tokens", "file", "first").sortWithinPartitions("file", "first")
+    return placed.mapInArrow(check, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def document_packed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,4 +271,4 @@ def document_packed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     packed files that it was written to."""
     folder = job_dir(spark, "packed_ids")
     index = write_packed(documents(spark, data_dir), tokenizer_path(VOCABULARY), folder)
-    return read_packed(index, folder).select("doc_id", "start", "n_tokens", ids_crc32(F.col("ids")).alias("ids_crc32"))
+    return stored_checksums(index, folder)

@@ -6,7 +6,9 @@ All texts, chat turns, credentials and numbers here are made up for the tests.
 import hashlib
 import random
 import re
+import struct
 from collections import Counter
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +95,7 @@ def test_tokens_equal_the_library(docs, tmp_path):
     folder = str(tmp_path / "ids")
     index = packed_ids.write_packed(docs, tokenizer_path(packed_ids.VOCABULARY), folder)
     packed = by_id(packed_ids.read_packed(index, folder))
+    checked = by_id(packed_ids.stored_checksums(index, folder))
     start = 0
     for i, text in enumerate(texts()):
         assert counted[i].n == len(counter.encode(text or "", add_special_tokens=False).ids)
@@ -100,6 +103,7 @@ def test_tokens_equal_the_library(docs, tmp_path):
         assert encoded[i].ids_sha256 == sha(",".join(map(str, ids)))
         assert encoded[i].decoded_sha256 == sha(codec.decode(ids, skip_special_tokens=False))
         assert packed[i].ids == [*ids, 0] and packed[i].start == start
+        assert checked[i].ids_crc32 == crc32(struct.pack(f"<{len(ids) + 1}I", *ids, 0))
         start += len(ids) + 1
 
 
