@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import posixpath
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,14 @@ from armslot.operators.cohort import athlete_highlight as highlight_rows
 from armslot.operators.cohort import default_cohort, fastball_filter
 from armslot.operators.ranking import prefix_bucket, running_counts
 from armslot.plans.grains import COHORT_SQL, PITCH_GRAIN_SQL, SESSION_MEANS_SQL, cohort, pitch_grain, session_means
-from armslot.presets import DEFAULT_BUCKETS, EXPORT_PREFIX, FASTBALLS, SESSION_GRAIN_COLUMNS
+from armslot.presets import (
+    DEFAULT_BUCKETS,
+    EXPORT_PREFIX,
+    FASTBALLS,
+    SESSION_GRAIN_COLUMNS,
+    SESSION_KEYS,
+    TABLE_FIXED_COLUMNS,
+)
 from armslot.session import job_dir
 from armslot.sources.csv_export import export_csv
 
@@ -150,6 +159,32 @@ def table_view_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return page.select("position", *SHOWN, *ROW_ID)
 
 
+def table_view_request(
+    spark: SparkSession,
+    data_dir: str,
+    grain: str = "pitch",
+    columns: Sequence[str] = ("playing_level", "session_tag", "max_shoulder_er", "pitch_speed_mph"),
+    buckets: Sequence[str] = ("80-85", "85-90", "90-94"),
+    types: Sequence[str] | None = None,
+    filters: Mapping[str, tuple] = MappingProxyType({"max_shoulder_er": ("range", 165.0, 195.0)}),
+    search: str = "LIVE ff",
+    order: Sequence[tuple[str, bool]] = (("pitch_speed_mph", False), ("max_shoulder_er", True)),
+    page: int = 2,
+    size: int = 25,
+) -> DataFrame:
+    """One complete request to the table viewer: rows of a grain by speed bucket
+    and pitch type, then column filters, search, sort and page.
+
+    The search looks at the shown columns only.  Ties are broken by the grain's
+    key, which is returned too.
+    """
+    key = ["pitch_id"] if grain == "pitch" else list(SESSION_KEYS)
+    shown = browse.table_projection(grain_rows(spark, data_dir, grain, buckets, types), [*columns, *key])
+    names = [c for c in shown.columns if c in (*TABLE_FIXED_COLUMNS, *columns)]
+    found = browse.global_search(browse.column_filters(shown, filters), search, names)
+    return browse.table_page(found, browse.sort_columns(order, key), page, size).select("position", *shown.columns)
+
+
 def _export(spark: SparkSession, df: DataFrame, run_date: _dt.date | None) -> DataFrame:
     run_date = run_date or _dt.date.today()
     folder = posixpath.join(job_dir(spark, "exports"), EXPORT_PREFIX + run_date.isoformat())
