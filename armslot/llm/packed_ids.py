@@ -165,7 +165,7 @@ def write_packed(docs: DataFrame, path: str, folder: str, end_id: int = END_ID)
     """
     spark = docs.sparkSession
     encoded = docs.select(F.col("doc_id").cast("long"), packed(F.col("text"), path, end_id).alias("ids"))
-    encoded.select("doc_id", "ids.*").write.parquet(posixpath.join(folder, "encoded"))
+    encoded.select("doc_id", "ids.*").write.option("compression", "zstd").parquet(posixpath.join(folder, "encoded"))
     stored = spark.read.parquet(posixpath.join(folder, "encoded"))
     file_folder = posixpath.join(folder, "files")
 
