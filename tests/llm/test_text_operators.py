@@ -252,6 +252,18 @@ def test_repeated_passages(spark, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_quotation_does_not_hide_the_whole_passage():
+    chosen = random.Random(7)
+    prose = lambda n: [f"w{chosen.randrange(5000)}" for _ in range(n)]
+    passage = prose(70)
+    text = passages.shingle_hashes(" ".join([*prose(60), *passage, *prose(60)]))
+    other = passages.shingle_hashes(" ".join([*passage[:30], *prose(100), *passage, *prose(40)]))
+    spans = [{"number": k, "first": 0, "last": len(text) - passages.RUN} for k in range(passages.HASHES)]
+    [(start, end, other_start, alike)] = passages.shared_passages(text, other, spans)
+    assert start <= 60 and end >= 130 and alike == 1
+    assert other_start - start == 130 - 60
+
+
 def test_byte_fingerprints(docs, empty):
     chosen = random.Random(6)
     prose = [" ".join("".join(chosen.choices("etaoinshr", k=chosen.randint(2, 9))) for _ in range(500)) for _ in range(2)]
