@@ -252,6 +252,19 @@ def test_repeated_passages(spark, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_other_version_does_not_hide_a_passage(spark):
+    chosen = random.Random(8)
+    prose = lambda n: [f"w{chosen.randrange(5000)}" for _ in range(n)]
+    rows = []
+    for i in range(0, 90, 3):
+        passage = prose(50)
+        version = [*passage[:16], "changed", *passage[17:33], "changed", *passage[34:]]
+        rows += [(i, " ".join(version)), *((i + k, " ".join([*prose(40), *passage, *prose(40 + k)])) for k in (1, 2))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    linked = {(r.doc_id, r.other_id) for r in found if r.start_word <= 40 and r.end_word >= 90}
+    assert linked == {(i + 2, i + 1) for i in range(0, 90, 3)}
+
+
 def test_quotation_does_not_hide_the_whole_passage():
     chosen = random.Random(7)
     prose = lambda n: [f"w{chosen.randrange(5000)}" for _ in range(n)]
