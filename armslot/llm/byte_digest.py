@@ -1,10 +1,10 @@
 """Document fingerprints from improbable byte windows.
 
-A text's bytes are read through short windows that start at places chosen by
-content, so that an insertion does not shift the others.  Windows are ranked by
-how far their entropy lies from that of ordinary prose; those rarer than their
-neighbours become features.  Features go into a chain of Bloom filters, a new
-one after every ``FEATURES_PER_FILTER``, and two texts are compared by the
+A text's bytes are read through a short window at every place.  Windows are
+ranked by how far their entropy lies from that of ordinary prose, and the rarest
+of each neighbourhood becomes a feature.  A short text keeps all its windows, as
+it may have few in common with an edited one.  Features go into a chain of Bloom
+filters, a new one after every ``FEATURES_PER_FILTER``, and two texts are compared by the
 overlap of their filters' bits beyond what chance gives.
 """
 
@@ -22,46 +22,51 @@ TYPICAL_ENTROPY = 3.8  # bits per byte in a window of prose
 FILTER_BITS = 2048
 BITS_PER_FEATURE = 5
 FEATURES_PER_FILTER = 160
-WINDOWS_AT_ONCE = 4096
+BESIDE = WINDOW // 2  # windows on either side among which a feature is the rarest
 
-# Entropy is kept in whole units of 1/1024 bit, so equal windows rank equally.
+# Entropy is kept in whole units of 1/1024 bit a window, so equal windows rank equally.
 _UNIT = 1024
-_LOG2 = np.round(_UNIT * np.log2(np.maximum(np.arange(WINDOW + 1), 1))).astype(np.int32)
+_COUNTS = np.arange(WINDOW + 1)
+_WEIGHT = np.round(_UNIT * _COUNTS * np.log2(np.maximum(_COUNTS, 1))).astype(np.int64)
+_TYPICAL = round(_UNIT * WINDOW * (np.log2(WINDOW) - TYPICAL_ENTROPY))
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], "<u8")
 
 
-def _starts(data: np.ndarray) -> np.ndarray:
-    """Window starts: about one place in eight, chosen by the bytes around it."""
-    last = len(data) - WINDOW
-    around = data[2 : last + 1] * np.uint8(5) + data[1:last] * np.uint8(3) + data[: last - 1]
-    chosen = np.flatnonzero(around >> np.uint8(5) == 0) + 2
-    return np.concatenate([[0], chosen])
+def _rarity(data: np.ndarray) -> np.ndarray:
+    """Distance of every window's entropy from that of prose.
 
-
-def _rarity(windows: np.ndarray) -> np.ndarray:
-    """Distance of each window's entropy from that of prose; one column per window."""
-    counts = np.zeros(windows.shape, np.uint8)
-    for row in windows:
-        counts += windows == row
-    entropy = _LOG2[WINDOW] - _LOG2[counts].sum(axis=0) // WINDOW
-    return np.abs(entropy - int(TYPICAL_ENTROPY * _UNIT))
+    A window's entropy follows from its byte counts.  From one window to the next
+    only the counts of the byte that leaves and of the one that enters change.
+    """
+    later, earlier = np.zeros(len(data), np.uint8), np.zeros(len(data), np.uint8)
+    for by in range(1, WINDOW):
+        same = data[by:] == data[:-by]
+        later[:-by] += same
+        earlier[by:] += same
+    leaving, entering = later[:-WINDOW], earlier[WINDOW:]
+    change = _WEIGHT[:-1][leaving] - _WEIGHT[1:][leaving] + _WEIGHT[1:][entering] - _WEIGHT[:-1][entering]
+    first = _WEIGHT[np.bincount(data[:WINDOW])].sum()
+    return np.abs(np.concatenate([[first], change]).cumsum() - _TYPICAL)
+
+
+def _rarest(ranks: np.ndarray) -> np.ndarray:
+    """Places whose rank no other reaches within ``BESIDE`` places before them or
+    exceeds within as many after them."""
+    padded = np.pad(ranks, BESIDE, constant_values=-1)
+    rarest = np.ones(len(ranks), bool)
+    for by in range(1, BESIDE + 1):
+        rarest &= ranks > padded[BESIDE - by :][: len(ranks)]
+        rarest &= ranks >= padded[BESIDE + by :][: len(ranks)]
+    return np.flatnonzero(rarest)
 
 
 def features(data: bytes) -> np.ndarray:
     """64-bit hashes of the text's improbable windows, in order, each once."""
     if not data:
         return np.empty(0, "<u8")
-    text = np.frombuffer(data.ljust(WINDOW + 1, b"\0"), np.uint8)
-    starts = _starts(text)
+    text = np.frombuffer(data.ljust(WINDOW, b"\0"), np.uint8)
     every = np.lib.stride_tricks.sliding_window_view(text, WINDOW)
-    ranks = np.concatenate(
-        [
-            _rarity(np.ascontiguousarray(every[starts[i : i + WINDOWS_AT_ONCE]].T))
-            for i in range(0, len(starts), WINDOWS_AT_ONCE)
-        ]
-    )
-    padded = np.concatenate([[-1], ranks, [-1]])
-    rare = starts[(ranks > padded[:-2]) & (ranks >= padded[2:])]
+    rare = _rarest(_rarity(text)) if len(every) > FEATURES_PER_FILTER else np.arange(len(every))
     hashes = (np.ascontiguousarray(every[rare]).view("<u8") * _FACTORS).sum(axis=1, dtype="<u8")
     hashes = (hashes ^ (hashes >> np.uint64(32))) * _FACTORS[0]
     _, first = np.unique(hashes, return_index=True)

@@ -10,6 +10,7 @@ import struct
 from collections import Counter
 from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -289,3 +290,21 @@ def test_byte_fingerprints(docs, empty):
     found = by_id(docs.select("doc_id", byte_digest.fingerprint(F.col("text")).alias("f")))
     assert all(found[i].f == byte_digest.digest(x) for i, x in enumerate(texts()))
     assert found[0].f == found[1].f == ""
+
+
+def test_short_texts_with_common_windows_are_alike():
+    chosen = random.Random(9)
+    prose = lambda n: "".join(chosen.choices("etaoinshr ", k=n))
+    for n in range(48, 400):
+        text = prose(n)
+        edited = text[: n - n // 3] + prose(n // 3)
+        assert byte_digest.similarity(byte_digest.digest(text), byte_digest.digest(edited)) > 0
+
+
+def test_rarity_follows_from_byte_counts():
+    data = np.frombuffer(random.Random(10).randbytes(300).hex().encode() + b"a" * 50, np.uint8)
+    ranks = byte_digest._rarity(data)
+    for i, rank in enumerate(ranks):
+        share = np.unique(data[i : i + 32], return_counts=True)[1] / 32
+        entropy = -(share * np.log2(share)).sum()
+        assert abs(rank / 32 / 1024 - abs(entropy - byte_digest.TYPICAL_ENTROPY)) < 0.001
