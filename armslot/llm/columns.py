@@ -19,6 +19,18 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+# Texts handed to a Python worker at once, in bytes: rows differ in length by a
+# factor of a thousand, so a number of rows bounds no memory.
+BATCH_BYTES = 8 * 1024 * 1024
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Limit the bytes in a batch of rows for Python workers, unless the session
+    already has a smaller limit."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(name, str(min(int(spark.conf.get(name, None) or BATCH_BYTES), BATCH_BYTES)))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 
