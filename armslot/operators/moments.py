@@ -66,15 +66,23 @@ def pearson(df: DataFrame, x: str, y: str, group_by: Sequence[str] = ()) -> Data
 
 
 def polynomial_moments(df: DataFrame, x: str, y: str, max_degree: int = 3) -> dict:
-    """Two scans of ``df`` returning the moments that serve every degree.
+    """The moments of one set of rows; see :func:`grouped_polynomial_moments`."""
+    rows = df.select(F.lit(0).alias("_group"), F.col(x).alias("_x"), F.col(y).alias("_y"))
+    return grouped_polynomial_moments(rows, "_group", "_x", "_y", max_degree).get(0, {"n": 0})
+
+
+def grouped_polynomial_moments(df: DataFrame, group: str, x: str, y: str, max_degree: int = 3) -> dict[int, dict]:
+    """Per group with complete pairs, the moments that serve every degree, from two
+    scans of ``df`` for all groups together.
 
     Pass one: count, mean and sample sd of x, range of x, mean of y.  Pass two:
     sums of z^k (k <= 2d) and z^k * (y - mean y) (k <= d) with z the
     standardised x, the total sum of squares, and the smallest and largest x
     strictly inside the range (to count distinct x values up to d + 1).
+    One row per group reaches the Spark driver, so groups must be few.
     """
-    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(F.col(x).alias("x"), F.col(y).alias("y"))
-    first = pairs.agg(
+    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(F.col(group).alias("g"), F.col(x).alias("x"), F.col(y).alias("y"))
+    first = pairs.groupBy("g").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("x").alias("mx"),
         F.stddev_samp("x").alias("sx"),
@@ -83,16 +91,17 @@ def polynomial_moments(df: DataFrame, x: str, y: str, max_degree: int = 3) -> di
         F.avg("y").alias("my"),
         F.min("y").alias("ymin"),
         F.max("y").alias("ymax"),
-    ).collect()[0].asDict()
-    n = first["n"]
-    out = {"n": n, **first}
-    if n == 0:
-        return out
-    mx, my = first["mx"], first["my"]
-    sx = first["sx"] if first["sx"] else 1.0
-    z = (F.col("x") - F.lit(mx)) / F.lit(sx)
-    yc = F.col("y") - F.lit(my)
-    inner = (F.col("x") > F.lit(first["xmin"])) & (F.col("x") < F.lit(first["xmax"]))
+    )
+    found = {row["g"]: row.asDict() for row in first.collect()}
+    if not found:
+        return {}
+    for m in found.values():
+        m["sx_used"] = m["sx"] or 1.0
+    centres = [(g, m["mx"], m["sx_used"], m["my"], m["xmin"], m["xmax"]) for g, m in found.items()]
+    small = df.sparkSession.createDataFrame(centres, "g long, mx double, sx double, my double, xmin double, xmax double")
+    z = (F.col("x") - F.col("mx")) / F.col("sx")
+    yc = F.col("y") - F.col("my")
+    inner = (F.col("x") > F.col("xmin")) & (F.col("x") < F.col("xmax"))
     aggs = [F.sum(F.pow(z, F.lit(float(k)))).alias(f"s{k}") for k in range(2 * max_degree + 1)]
     aggs += [F.sum(F.pow(z, F.lit(float(k))) * yc).alias(f"t{k}") for k in range(max_degree + 1)]
     aggs += [
@@ -100,21 +109,18 @@ def polynomial_moments(df: DataFrame, x: str, y: str, max_degree: int = 3) -> di
         F.min(F.when(inner, F.col("x"))).alias("inner_min"),
         F.max(F.when(inner, F.col("x"))).alias("inner_max"),
     ]
-    second = pairs.agg(*aggs).collect()[0].asDict()
-    out.update(second)
-    if first["ymin"] == first["ymax"]:
-        out["sst"] = 0.0
-    out["sx_used"] = sx
-    if first["xmin"] == first["xmax"]:
-        distinct = 1
-    elif second["inner_min"] is None:
-        distinct = 2
-    elif second["inner_min"] == second["inner_max"]:
-        distinct = 3
-    else:
-        distinct = 4
-    out["distinct_x"] = distinct
-    return out
+    for row in pairs.join(F.broadcast(small), "g").groupBy("g").agg(*aggs).collect():
+        m = found[row["g"]]
+        m.update(row.asDict())
+        if m["ymin"] == m["ymax"]:
+            m["sst"] = 0.0
+        if m["xmin"] == m["xmax"]:
+            m["distinct_x"] = 1
+        elif m["inner_min"] is None:
+            m["distinct_x"] = 2
+        else:
+            m["distinct_x"] = 3 if m["inner_min"] == m["inner_max"] else 4
+    return found
 
 
 def solve_polynomial(moments: dict, degree: int) -> tuple[list[float] | None, float | None]:
@@ -158,11 +164,8 @@ FIT_SCHEMA = StructType(
 )
 
 
-def polynomial_fits(spark: SparkSession, df: DataFrame, x: str, y: str, degrees: Sequence[int] = (1, 2, 3)) -> DataFrame:
-    """One row per degree: n, Pearson r, coefficients c0..c3 on raw powers of
-    x (unused ones null) and unadjusted R squared, which never decreases with
-    the degree."""
-    m = polynomial_moments(df, x, y, max(degrees) if degrees else 1)
+def fit_rows(m: dict, degrees: Sequence[int]) -> list[tuple]:
+    """``FIT_SCHEMA`` rows, one per degree, from the moments of one group."""
     r = None
     if m["n"] >= 2 and m.get("sst") and m["distinct_x"] >= 2:
         sxx = m["s2"] * m["sx_used"] ** 2
@@ -181,7 +184,15 @@ def polynomial_fits(spark: SparkSession, df: DataFrame, x: str, y: str, degrees:
             r2 = best
         padded = (coef or []) + [None] * (4 - len(coef or []))
         rows.append((int(d), int(m["n"]), r, *padded[:4], r2))
-    return spark.createDataFrame(rows, FIT_SCHEMA)
+    return rows
+
+
+def polynomial_fits(spark: SparkSession, df: DataFrame, x: str, y: str, degrees: Sequence[int] = (1, 2, 3)) -> DataFrame:
+    """One row per degree: n, Pearson r, coefficients c0..c3 on raw powers of
+    x (unused ones null) and unadjusted R squared, which never decreases with
+    the degree."""
+    m = polynomial_moments(df, x, y, max(degrees) if degrees else 1)
+    return spark.createDataFrame(fit_rows(m, degrees), FIT_SCHEMA)
 
 
 def model_report(fits: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ folder named by ``spark.checkpoint.dir`` unless a path is given.
 from __future__ import annotations
 
 import posixpath
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +16,11 @@ from armslot.plans.grains import PITCH_GRAIN_SQL, SESSION_MEANS_SQL, pitch_grain
 from armslot.session import shared_dir
 
 
-def curated_path(spark: SparkSession, name: str) -> str:
-    """Default location of a curated table."""
-    return posixpath.join(shared_dir(spark), "armslot", "curated", name)
+def curated_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Default location of a curated table; each data folder has its own."""
+    whole = data_dir.rstrip("/")
+    source = f"{posixpath.basename(whole)}-{zlib.crc32(whole.encode()):08x}"
+    return posixpath.join(shared_dir(spark), "armslot", "curated", source, name)
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -31,7 +34,7 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 def build_pitch_grain(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Resolve versions, enrich, convert and bucket, then write the pitch
     grain; returns the written table."""
-    path = path or curated_path(spark, "pitch_grain")
+    path = path or curated_path(spark, data_dir, "pitch_grain")
     write_table(pitch_grain(spark, data_dir), path)
     return spark.read.parquet(path)
 
@@ -39,7 +42,7 @@ def build_pitch_grain(spark: SparkSession, data_dir: str, path: str | None = Non
 def build_session_means(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Roll the pitch grain up to the session grain and write it; returns
     the written table."""
-    path = path or curated_path(spark, "session_means")
+    path = path or curated_path(spark, data_dir, "session_means")
     write_table(session_means(spark, data_dir), path)
     return spark.read.parquet(path)
 
