@@ -1,37 +1,26 @@
 """Incremental maintenance of the curated pitch versions and the session grain.
 
 The curated pitch table is a batch log of pitch versions read as "latest
-version per pitch".  The session grain is kept as a batch log of signed
-group deltas: when a pitch gets a newer version, the new version's enriched
-row is added (+1) and the replaced version's row is removed (-1) from the
-exact decimal sums of its session group.  Summing the deltas gives the same
-exact sums as a full rebuild, so only the groups a batch touches change, a
-group whose count returns to zero disappears, and replaying a batch (same id)
-rewrites the same deltas.
+version per pitch".  The session grain is stored as its rows.  A batch of
+deliveries recomputes only the groups of the athletes and dates it touches and
+writes the rows that came out different, or a marker for a group that lost all
+its pitches.  Replaying a batch (same id) writes the same rows again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from armslot import schemas
-from armslot.operators.enrich import build_pitch_grain
-from armslot.operators.rollup import means_from_sums, rollup_sums
-from armslot.operators.versions import latest_versions, latest_versions_grouped
-from armslot.presets import ENERGY_MEASURES, MEASURES, SESSION_KEYS
+from armslot.operators.enrich import build_session_means, session_dimension
+from armslot.operators.versions import latest_versions
+from armslot.plans.grains import materialized
+from armslot.presets import SESSION_KEYS
 from armslot.sources.batch_log import BatchLog
 
 
-def group_state_schema(grain_schema: StructType) -> StructType:
-    """Schema of the session-group delta rows."""
-    fields = [grain_schema[k] for k in SESSION_KEYS] + [StructField("_n", LongType())]
-    for m in MEASURES:
-        fields += [StructField(f"_s_{m}", DecimalType(38, 12)), StructField(f"_z_{m}", LongType())]
-    return StructType(fields)
-
-
 def pitch_log(spark, root: str) -> BatchLog:
     """Batch log of curated pitch versions (pitch_metrics schema)."""
     return BatchLog(spark, root, schemas.PITCH_METRICS)
@@ -47,18 +36,6 @@ def compact_pitch_log(log: BatchLog, upto: int | None = None) -> int | None:
     return log.compact(latest_versions, upto)
 
 
-def newer_versions(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows of ``batch`` (latest per pitch within it) that are newer than the
-    stored version of their pitch, or of pitches not stored yet.  Only the
-    stored versions of the batch's pitches are read (left semi join)."""
-    incoming = latest_versions(batch)
-    known = stored.join(incoming.select("pitch_id"), "pitch_id", "left_semi").select(
-        "pitch_id", F.col("processed_at").alias("_stored_at")
-    )
-    joined = incoming.join(known, "pitch_id", "left")
-    return joined.where(F.col("_stored_at").isNull() | (F.col("processed_at") > F.col("_stored_at"))).drop("_stored_at")
-
-
 def merge_pitch_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
     """Upsert one batch of raw pitch rows into the curated version log.
 
@@ -70,58 +47,53 @@ def merge_pitch_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
     log.write_batch(latest_versions(batch), batch_id)
 
 
-def session_deltas(
-    changed: DataFrame,
-    retired: DataFrame,
-    pitch_energy: DataFrame,
-    sessions: DataFrame,
-    athletes: DataFrame,
-) -> DataFrame:
-    """Signed per-group sums: new versions added, replaced versions removed."""
-    energy = latest_versions_grouped(pitch_energy.select("pitch_id", *ENERGY_MEASURES, "processed_at"))
-
-    def sums(rows: DataFrame, sign: int) -> DataFrame:
-        grain = build_pitch_grain(rows, energy, sessions, athletes, resolve_versions=False)
-        s = rollup_sums(grain)
-        if sign > 0:
-            return s
-        return s.select(*SESSION_KEYS, *[(-F.col(c)).alias(c) for c in s.columns if c.startswith("_")])
-
-    both = sums(changed, 1).unionByName(sums(retired, -1))
-    state_cols = [c for c in both.columns if c.startswith("_")]
-    return both.groupBy(*SESSION_KEYS).agg(*[F.sum(c).alias(c) for c in state_cols])
+# The parts of the session key that a session fixes; hand and pitch type come
+# from its pitches.
+_OWNER = ["athlete_id", "name", "session_date", "session_weight"]
+_REMOVED = "_removed"
 
 
 class SessionMeansState:
-    """Curated pitch versions plus session-group deltas under one root."""
+    """Curated pitch versions and the stored session grain under one root."""
 
     def __init__(self, spark, root: str, pitch_energy: DataFrame, sessions: DataFrame, athletes: DataFrame):
-        self.spark = spark
         self.pitches = pitch_log(spark, root.rstrip("/") + "/pitches")
         self.energy, self.sessions, self.athletes = pitch_energy, sessions, athletes
-        probe = build_pitch_grain(spark.createDataFrame([], schemas.PITCH_METRICS), pitch_energy, sessions, athletes, resolve_versions=False)
-        self.groups = BatchLog(spark, root.rstrip("/") + "/groups", group_state_schema(probe.schema))
+        empty = spark.createDataFrame([], schemas.PITCH_METRICS)
+        grain = build_session_means(empty, pitch_energy, sessions, athletes).schema
+        self.groups = BatchLog(spark, root.rstrip("/") + "/groups", StructType([*grain, StructField(_REMOVED, BooleanType())]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one batch of raw pitch rows into the state (idempotent per id)."""
-        stored = current_versions(self.pitches, before=batch_id)
-        changed = newer_versions(batch, stored).checkpoint()
-        retired = stored.join(changed.select("pitch_id"), "pitch_id", "left_semi")
-        deltas = session_deltas(changed, retired, self.energy, self.sessions, self.athletes)
-        self.groups.write_batch(deltas, batch_id, order_col=None)
-        self.pitches.write_batch(changed, batch_id)
-
-    @staticmethod
-    def _sum_groups(d: DataFrame) -> DataFrame:
-        state_cols = [c for c in d.columns if c.startswith("_")]
-        return d.groupBy(*SESSION_KEYS).agg(*[F.sum(c).alias(c) for c in state_cols])
+        merge_pitch_batch(self.pitches, batch, batch_id)
+        stored = self.pitches.read(before=batch_id + 1).drop("batch_id")
+        owners = session_dimension(self.sessions, self.athletes).select("session_id", *_OWNER).dropna()
+        # A pitch may have left the session it was stored under.
+        moved = stored.join(batch.select("pitch_id"), "pitch_id", "left_semi").select("session_id")
+        touched = materialized(owners.join(moved, "session_id", "left_semi").select(*_OWNER).distinct())
+        # Sessions of one athlete, date and weight share their groups.
+        related = materialized(owners.join(touched, _OWNER, "left_semi").select("session_id"))
+        held = stored.join(related, "session_id", "left_semi").select("pitch_id")
+        rows = latest_versions(stored.join(held, "pitch_id", "left_semi")).join(related, "session_id", "left_semi")
+        rows = materialized(rows)
+        energy = self.energy.join(rows.select("pitch_id"), "pitch_id", "left_semi")
+        means = materialized(build_session_means(rows, energy, self.sessions, self.athletes))
+        before = materialized(self.session_means(batch_id).join(touched, _OWNER, "left_semi").select(*means.columns))
+        changed = means.exceptAll(before).withColumn(_REMOVED, F.lit(False))
+        emptied = before.join(means, list(SESSION_KEYS), "left_anti").withColumn(_REMOVED, F.lit(True))
+        self.groups.write_batch(changed.unionByName(emptied), batch_id, order_col=None)
 
     def compact(self, upto: int | None = None) -> None:
         """Snapshot both logs up to batch ``upto`` (default: the last one), so
         reads and later batches no longer scan every earlier batch."""
         self.pitches.compact(latest_versions, upto)
-        self.groups.compact(lambda d: self._sum_groups(d).where(F.col("_n") != 0), upto)
+        self.groups.compact(self._current, upto)
+
+    @staticmethod
+    def _current(rows: DataFrame) -> DataFrame:
+        return latest_versions(rows, SESSION_KEYS, "batch_id").where(~F.col(_REMOVED))
 
-    def session_means(self) -> DataFrame:
-        """The session grain from the summed deltas; emptied groups vanish."""
-        return means_from_sums(self._sum_groups(self.groups.read().drop("batch_id")))
+    def session_means(self, before: int | None = None) -> DataFrame:
+        """The stored session grain (that of the batches below ``before``): the
+        last row written for each key."""
+        return self._current(self.groups.read(before)).drop(_REMOVED, "batch_id")

@@ -86,16 +86,20 @@ def percentile_at_or_below(cum: str | Column, total: str | Column) -> Column:
 
 def _steps(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group, the smallest value of each percentile as ``_steps``, an array
-    of at most 101 ``(low, pct)``."""
+    of at most 101 ``(low, pct)`` in ascending order."""
     ranks = running_counts(df, keys, value).withColumn("pct", percentile_at_or_below("cum", "total"))
     lows = ranks.groupBy(*keys, "pct").agg(F.min(value).alias("low"))
-    return lows.groupBy(*keys).agg(F.collect_list(F.struct("low", "pct")).alias("_steps"))
+    return lows.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("low", "pct"))).alias("_steps"))
 
 
 def rank_from_steps(value: str) -> Column:
-    """The percentile of a row's value: that of the last step it reaches."""
-    reached = F.filter("_steps", lambda step: step["low"] <= F.col(value))
-    return F.array_max(F.transform(reached, lambda step: step["pct"]))
+    """The percentile of a row's value: that of the last step it reaches, found by
+    halving the at most 127 ascending steps."""
+    halves = F.array(*[F.lit(1 << i) for i in reversed(range(7))])
+    reached = F.aggregate(
+        halves, F.lit(0), lambda at, half: F.when(F.get("_steps", at + half - 1)["low"] <= F.col(value), at + half).otherwise(at)
+    )
+    return F.get("_steps", reached - 1)["pct"]
 
 
 def percentile_rank(df: DataFrame, metrics: Sequence[str], suffix: str = "_pct", group_by: Sequence[str] = ()) -> DataFrame:
@@ -107,7 +111,9 @@ def percentile_rank(df: DataFrame, metrics: Sequence[str], suffix: str = "_pct",
     """
     out = df
     for m in metrics:
-        out = join_on_keys(out, _steps(df, group_by, m), group_by, "left").withColumn(m + suffix, rank_from_steps(m)).drop("_steps")
+        steps = _steps(df, group_by, m)
+        # Without groups there is a single row of steps.
+        out = join_on_keys(out, steps if group_by else F.broadcast(steps), group_by, "left").withColumn(m + suffix, rank_from_steps(m)).drop("_steps")
     return out
 
 
@@ -120,9 +126,10 @@ def long_form(df: DataFrame, ids: Sequence[str], metrics: Sequence[str]) -> Data
 
 def percentile_rank_long(df: DataFrame, ids: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """Long form ``(ids..., metric, value, pct)`` with the at-or-below rank of
-    every row on every metric."""
+    every row on every metric.  The steps are one row per metric and go to the
+    rows, which stay where they are."""
     lf = long_form(df, ids, metrics)
-    out = join_on_keys(lf, _steps(lf, ["metric"], "value"), ["metric"], "left")
+    out = join_on_keys(lf, F.broadcast(_steps(lf, ["metric"], "value")), ["metric"], "left")
     return out.select(*ids, "metric", "value", rank_from_steps("value").alias("pct"))
 
 

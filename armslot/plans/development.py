@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from armslot.functions.scalar import nan_to_null
+from armslot.functions.scalar import nan_to_null, parse_date
+from armslot.operators.change_points import SEGMENTS, cut_series
 from armslot.operators.enrich import clean_doubles
 from armslot.operators.versions import latest_versions
 from armslot.plans.grains import session_means
@@ -118,3 +119,62 @@ def reprocessing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("old.model_version").alias("from_version"), F.col("new.model_version").alias("to_version")
     ).agg(F.array(*[changes(m) for m in PITCH_MEASURES]).alias("measures"))
     return by_model.select("from_version", "to_version", F.inline("measures"))
+
+
+def load_before_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pitches and mean elbow varus moment of the athlete in the 7 and 28 days (UTC)
+    before each dated session, and the ratio of the weekly rates.
+
+    Pitches of all the athlete's sessions and accounts count, once each.  They are
+    summed by day first, so an athlete's window covers calendar days, not pitches.
+    """
+    day = F.floor(F.unix_seconds("captured_at") / 86400).cast("int")
+    moment = nan_to_null("elbow_varus_moment")
+    pitches = latest_versions(read_table(spark, data_dir, "pitch_metrics")).where(F.col("captured_at").isNotNull())
+    thrown = pitches.groupBy("session_id", day.alias("day")).agg(
+        F.count("*").alias("n"), F.count(moment).alias("moments"), F.coalesce(F.sum(moment), F.lit(0.0)).alias("total")
+    )
+    people = read_table(spark, data_dir, "athletes").where(F.col("athlete_id").isNotNull()).select("user_id", "athlete_id")
+    sessions = read_table(spark, data_dir, "sessions").join(people, "user_id")
+    sessions = sessions.select("session_id", "athlete_id", parse_date("session_date").alias("session_date"))
+    dated = sessions.where(F.col("session_date").isNotNull())
+    # Each session date is a day too, even one without pitches.
+    asked = dated.select("athlete_id", F.unix_date("session_date").alias("day"), F.lit(0).alias("n"), F.lit(0).alias("moments"), F.lit(0.0).alias("total"))
+    days = thrown.join(sessions, "session_id").select(*asked.columns).union(asked)
+    days = days.groupBy("athlete_id", "day").agg(*[F.sum(c).alias(c) for c in ("n", "moments", "total")])
+
+    def before(name: str, length: int):
+        window = Window.partitionBy("athlete_id").orderBy("day").rangeBetween(-length, -1)
+        return F.coalesce(F.sum(name).over(window), F.lit(0))
+
+    sums = days.select("athlete_id", F.date_from_unix_date("day").alias("session_date"), *[
+        before(name, length).alias(f"{name}_{length}") for length in (7, 28) for name in ("n", "moments", "total")
+    ])
+    return dated.join(sums, ["athlete_id", "session_date"]).select(
+        "session_id",
+        "athlete_id",
+        "session_date",
+        "n_7",
+        "n_28",
+        F.try_divide("total_7", "moments_7").alias("mean_moment_7"),
+        F.try_divide("total_28", "moments_28").alias("mean_moment_28"),
+        F.try_divide(4 * F.col("n_7"), F.col("n_28")).alias("load_ratio"),
+    )
+
+
+def mechanics_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When an athlete's fastball speed, mechanics or load moved to a lasting new
+    level: the segments of every series by athlete, hand, pitch type and measure.
+
+    A series has one value per date, the mean of that date's session rows.
+    """
+    series = ["athlete_id", "p_throws", "pitch_type"]
+    rows = session_means(spark, data_dir).where(F.col("pitch_type").isin(*FASTBALLS))
+    dates = rows.groupBy(*series, "session_date").agg(*[F.avg(m).alias(m) for m in MEASURES])
+    entries = [F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES]
+    long = dates.select(*series, F.unix_date("session_date").alias("day"), F.inline(F.array(*entries))).where(F.col("value").isNotNull())
+    # At most one value per calendar day: a series stays small in any corpus.
+    listed = long.groupBy(*series, "measure").agg(F.array_sort(F.collect_list(F.struct("day", "value"))).alias("points"))
+    found = listed.mapInPandas(cut_series, SEGMENTS)
+    before = Window.partitionBy(*series, "measure").orderBy("segment")
+    return found.withColumn("change", F.col("mean_value") - F.lag("mean_value").over(before))

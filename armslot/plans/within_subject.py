@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from armslot.operators import moments, within_subject
+from armslot.operators import moments, regression, within_subject
 from armslot.operators.cohort import speed_threshold_filter
 from armslot.plans.grains import materialized, pitch_grain
 from armslot.presets import FASTBALLS, MEASURES
@@ -19,6 +19,18 @@ from armslot.presets import FASTBALLS, MEASURES
 X = "max_torso_rot_velo"
 Y = "pitch_speed_mph"
 SUBJECT = "athlete_id"
+# The measures that may drive speed, taken together.
+DRIVERS = (
+    "stride_length",
+    "arm_angle",
+    "max_shoulder_ir_velo",
+    "max_torso_rot_velo",
+    "max_pelvis_rot_velo",
+    "max_hip_shoulder_sep",
+    "lead_knee_ext_velo_br",
+    "cog_velo_max",
+    "lead_grf_z_max",
+)
 
 
 def fast_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +100,9 @@ def correlation_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arm angle versus speed Pearson r per playing level over the same
     pitches (a null level is its own group)."""
     return moments.pearson(fast_pitches(spark, data_dir), "arm_angle", Y, ["playing_level"])
+
+
+def speed_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which mechanics go with speed when taken together: a within-athlete
+    regression of speed on :data:`DRIVERS` over the same pitches."""
+    return regression.within_regression(fast_pitches(spark, data_dir), SUBJECT, Y, DRIVERS)

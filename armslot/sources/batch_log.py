@@ -5,8 +5,7 @@ so writing batch ``n`` again (a replay after a stop) replaces exactly that
 batch and nothing else.  A batch counts only once its commit record exists
 under ``<root>/commits``; a batch whose write was interrupted is invisible
 until it is written again.  Readers see the union of committed batches and
-resolve it themselves (latest version per key, or a sum of deltas), which
-makes every write idempotent and order independent.
+resolve it themselves (latest version per key), which makes every write idempotent and order independent.
 """
 
 from __future__ import annotations
@@ -100,8 +99,8 @@ class BatchLog:
     def compact(self, resolve, upto: int | None = None) -> int | None:
         """Write ``resolve(rows of batches <= upto)`` as a snapshot and commit it.
 
-        ``resolve`` must be associative over batches (latest version per key,
-        sum of deltas): readers then take the snapshot plus later batches
+        ``resolve`` must be associative over batches, like the latest row per key
+        by ``batch_id``: readers then take the snapshot plus later batches
         instead of every batch.  Batches are never deleted, so a snapshot can
         be rebuilt or skipped at any time.  Returns the snapshot's ``upto``.
         """
@@ -111,7 +110,7 @@ class BatchLog:
         if not ids:
             return None
         upto = max(ids)
-        resolved = resolve(self.read(before=upto + 1).drop("batch_id"))
+        resolved = resolve(self.read(before=upto + 1))
         out = posixpath.join(self.snapshot_path, f"upto={upto}")
         resolved.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode("overwrite").parquet(out)
         rows = self.spark.read.schema(self.schema).parquet(out).count()

@@ -1,8 +1,8 @@
 """Session grain maintained from the pitch stream.
 
-Every micro-batch folds its pitch versions into a :class:`SessionMeansState`
-(exact signed group sums), keyed by Spark's batch id, so a restart replays the
-unfinished batch without double counting and the final state equals a batch
+Every micro-batch folds its pitch versions into a :class:`SessionMeansState`,
+which rewrites the groups they touch under Spark's batch id.  A restart replays
+the unfinished batch without double counting, and the final state equals a batch
 rebuild.  A reprocessed pitch leaves its old group and joins its new one.
 """
 

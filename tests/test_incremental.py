@@ -119,3 +119,21 @@ def test_compaction_keeps_results(spark, odd_dir):
     curated = current_versions(state.pitches)
     latest = latest_versions(t["pitch_metrics"])
     assert curated.exceptAll(latest).count() == 0 and latest.exceptAll(curated).count() == 0
+
+
+def test_untouched_groups_are_not_rewritten(spark, odd_dir):
+    t = read_inputs(spark, odd_dir)
+    state = SessionMeansState(spark, tempfile.mkdtemp(prefix="touched-"), t["pitch_energy"], t["sessions"], t["athletes"])
+    state.apply(t["pitch_metrics"], 0)
+    before = state.session_means()
+    one = before.where(F.col("pitch_speed_mph").isNotNull()).orderBy(*SESSION_KEYS).first()
+    grain = grains.pitch_grain(spark, odd_dir)
+    for key in SESSION_KEYS:
+        grain = grain.where(F.col(key) == F.lit(one[key]))
+    # Made up for the test: all pitches of one group arrive again, as another type.
+    moved = latest_versions(t["pitch_metrics"]).join(grain.select("pitch_id"), "pitch_id", "left_semi")
+    moved = moved.withColumn("pitch_type", F.lit("KN")).withColumn("processed_at", F.lit(dt.datetime(2026, 1, 1)).cast("timestamp"))
+    state.apply(moved, 1)
+    written = state.groups.read().where("batch_id = 1").select("pitch_type", "_removed").collect()
+    assert sorted(map(tuple, written)) == sorted([(one["pitch_type"], True), ("KN", False)])
+    assert state.session_means().count() == before.count()

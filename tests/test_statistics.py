@@ -252,3 +252,11 @@ def test_density_far_grid_points_are_zero(spark):
     want = np.exp(-0.5 * ((grid[:, None] - v[None, :]) / h) ** 2).sum(axis=1) / (n * h * math.sqrt(2 * math.pi))
     assert np.allclose([r["density"] for r in rows], want, rtol=1e-9, atol=0)
     assert rows[256]["density"] == 0.0
+
+
+def test_long_ranks_leave_rows_in_place(spark):
+    rows = spark.range(10).select("id", F.col("id").cast("double").alias("a"), F.lit(1.0).alias("b"))
+    plan = ranking.percentile_rank_long(rows, ["id"], ["a", "b"])._jdf.queryExecution().executedPlan().toString()
+    # The outermost join is the one of the rows with the steps.
+    first = next(line for line in plan.splitlines() if "Join" in line)
+    assert "BroadcastHashJoin" in first
