@@ -102,7 +102,7 @@ def near_words(words: DataFrame) -> DataFrame:
     spellings = words.select("word", "n", both).select("reversed", spelling.alias("spelling"), F.length("word").alias("size"), "n")
     spellings = materialized(spellings)
     shortest, longest = spellings.agg(F.min("size"), F.max("size")).first()
-    depths = trie_depths(longest or 0)
+    depths = trie_depths(longest or 1)
     # Sorted by depth, so that each level reads its own pages of the table.
     edges = materialized(trie_edges(spellings, depths).sortWithinPartitions("depth"))
 
@@ -110,7 +110,7 @@ def near_words(words: DataFrame) -> DataFrame:
     label, size = F.col("label"), F.length("label")
     frontier, ended = None, []
     for depth, below in zip(depths, depths[1:]):
-        if below <= shortest // 2:
+        if below <= (shortest or 0) // 2:
             continue
         here = edges.where(F.col("depth") == depth).drop("depth")
         # Words on their own path whose first half ends at or above this depth.
@@ -131,9 +131,6 @@ def near_words(words: DataFrame) -> DataFrame:
         complete = F.col("read") == F.col("size")
         ended.append(reached.where(complete).select(*state, "node"))
         frontier = reached.where(~complete).drop("ends")
-    if not ended:
-        return words.select("word", "n", F.col("word").alias("near"), F.col("n").alias("near_n")).limit(0)
-
     stored = spellings.select(F.xxhash64("reversed", "spelling").alias("node"), F.col("spelling").alias("other"), F.col("n").alias("other_n"))
     pairs = reduce(DataFrame.union, ended).join(stored, "node")
     # Nodes are numbered by a hash; the words themselves decide.
