@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from armslot.llm.columns import documents
+from armslot.llm.columns import documents, limit_batches
 from armslot.llm.pieces import BYTE_LEVEL, TextTable, byte_characters, tokenizer_path
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -160,7 +160,7 @@ def encode(text: Column, path: str) -> Column:
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(path)
         for texts in batches:
-            yield pd.Series([codec.encode(x) for x in texts], dtype=object)
+            yield pd.Series([np.array(codec.encode(x), np.int32) for x in texts], dtype=object)
 
     return encoded(text)
 
@@ -182,6 +182,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
 
     One row for each row of ``docs``, repeated ids included.
     """
+    limit_batches(docs.sparkSession)
     encoded = docs.select("doc_id", encode(F.col("text"), path).alias("ids"))
     both = encoded.select("doc_id", "ids", decode(F.col("ids"), path).alias("decoded"))
     return both.select(
