@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armslot.operators.quantiles import exact_quantiles
 from armslot.operators.ranking import join_on_keys
+from armslot.operators.versions import latest_versions
+from armslot.plans.build import curated_path, write_table
 from armslot.plans.grains import SESSION_MEANS_SQL, materialized, pitch_grain, session_means
 from armslot.presets import FASTBALLS
 from armslot.sources.tables import read_table
@@ -26,6 +31,55 @@ def athlete_identity_map(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Items a quantile sketch keeps per level: ranks are within half a percent.
+SKETCH_ITEMS = 1000
+# First and last month of each period: six years, and all of them together.
+YEARS = tuple((dt.date(y, 1, 1), dt.date(y, 12, 1)) for y in range(2019, 2025)) + ((dt.date(2019, 1, 1), dt.date(2024, 12, 1)),)
+
+
+def speed_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary per athlete and month (UTC) of capture: the number and the top of
+    valid fastball speeds, and a sketch of their distribution of limited size.
+
+    Sketches are built per session and then merged, so a session with very many
+    pitches joins as a few rows."""
+    speed = F.col("pitch_speed_mph")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("captured_at") / 86400).cast("int"))
+    pitches = latest_versions(read_table(spark, data_dir, "pitch_metrics"))
+    valid = pitches.where(F.col("captured_at").isNotNull() & F.col("pitch_type").isin(*FASTBALLS) & (speed > 0) & (speed <= 110))
+    by_session = valid.groupBy("session_id", F.trunc(day, "month").alias("month")).agg(
+        F.count("*").alias("n"), F.max(speed).alias("max_speed"), F.kll_sketch_agg_double(speed, SKETCH_ITEMS).alias("sketch")
+    )
+    people = read_table(spark, data_dir, "athletes").where(F.col("athlete_id").isNotNull()).select("user_id", "athlete_id")
+    sessions = read_table(spark, data_dir, "sessions").select("session_id", "user_id").join(people, "user_id")
+    return _merged(by_session.join(sessions, "session_id"), "athlete_id", "month")
+
+
+def _merged(summaries: DataFrame, *keys: str) -> DataFrame:
+    return summaries.groupBy(*keys).agg(
+        F.sum("n").alias("n"), F.max("max_speed").alias("max_speed"), F.kll_merge_agg_double("sketch", SKETCH_ITEMS).alias("sketch")
+    )
+
+
+def answer_periods(summaries: DataFrame, periods: Sequence[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Fastball speed percentiles per athlete and period, a run of whole months, from
+    the summaries alone.  Counts and top speeds are exact."""
+    asked = F.array(*[F.struct(F.lit(a).alias("first_month"), F.lit(b).alias("last_month")) for a, b in periods])
+    inside = F.filter(asked, lambda p: F.col("month").between(p["first_month"], p["last_month"]))
+    merged = _merged(summaries.select("*", F.inline(inside)), "first_month", "last_month", "athlete_id")
+    quantiles = [F.kll_sketch_get_quantile_double("sketch", F.lit(p)).alias(name) for name, p in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9))]
+    return merged.select("first_month", "last_month", "athlete_id", "n", *quantiles, "max_speed")
+
+
+def athlete_speed_sketches(
+    spark: SparkSession, data_dir: str, periods: Sequence[tuple[dt.date, dt.date]] = YEARS
+) -> DataFrame:
+    """Store the monthly summaries and answer all periods from them."""
+    path = curated_path(spark, data_dir, "speed_summaries")
+    write_table(speed_summaries(spark, data_dir), path)
+    return answer_periods(spark.read.parquet(path), periods)
+
+
 def athlete_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per athlete at session grain: rows, first and last date, the names
     seen and the best mean fastball speed."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from armslot.functions.scalar import ordinal_label, round_half_even
-from armslot.operators import moments, within_subject
+from armslot.operators import moments, resampling, within_subject
 from armslot.operators.cohort import bucket_filter, fastball_filter, range_box_filter
 from armslot.operators.ranking import percentile_at_or_below
 from armslot.plans.grains import cohort, session_means
@@ -88,6 +88,13 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return within_subject.correlation_matrix(cohort(spark, data_dir, materialize=True), SESSION_METRICS)
 
 
+def correlation_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How surely each session metric goes with speed: r over the cohort, with an
+    interval that respects that one athlete's sessions resemble each other."""
+    others = [m for m in SESSION_METRICS if m != DEFAULT_Y]
+    return resampling.correlation_intervals(cohort(spark, data_dir), "athlete_id", DEFAULT_Y, others)
+
+
 # ----------------------------------------------------------------------------
 # Hover lookups: the cohort row nearest a probe point on the chart.
 

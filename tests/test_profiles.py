@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from armslot.operators.change_points import best_cuts
 from armslot.operators.neighbours import nearest_neighbours
 from armslot.operators.regression import within_regression
-from armslot.plans import development, profiles, within_subject
+from armslot.operators.resampling import correlation_intervals
+from armslot.plans import athletes, compare, development, profiles, within_subject
 from tests import brute
 
 
@@ -156,3 +157,54 @@ def test_change_points(spark, odd_dir, tables):
         for s, before in zip(segments, [None, *segments]):
             assert s["mean_value"] == pytest.approx(want[key][s["first_date"] : s["last_date"]].mean())
             assert before is None or s["change"] == pytest.approx(s["mean_value"] - before["mean_value"])
+
+
+def test_speed_sketches(spark, odd_dir, tables):
+    owner = tables["sessions"].merge(tables["athletes"][["user_id", "athlete_id"]].dropna(), on="user_id")
+    rows = brute.latest(tables["pitch_metrics"]).dropna(subset=["captured_at"]).merge(owner[["session_id", "athlete_id"]], on="session_id")
+    rows = rows[rows["pitch_type"].isin(["FF", "SI"]) & (rows["pitch_speed_mph"] > 0) & (rows["pitch_speed_mph"] <= 110)]
+    found = {(r["first_month"], r["last_month"], r["athlete_id"]): r for r in athletes.athlete_speed_sketches(spark, odd_dir).collect()}
+    seen = 0
+    for first, last in athletes.YEARS:
+        inside = rows[(rows["captured_at"].dt.year >= first.year) & (rows["captured_at"].dt.year <= last.year)]
+        for who, speeds in inside.groupby("athlete_id")["pitch_speed_mph"]:
+            r, v, seen = found[first, last, who], np.sort(speeds.to_numpy()), seen + 1
+            assert (r["n"], r["max_speed"]) == (len(v), v[-1]) and r["p10"] <= r["p50"] <= r["p90"]
+            for p in (0.1, 0.5, 0.9):
+                value = r[f"p{round(100 * p)}"]
+                ranks = np.searchsorted(v, value), np.searchsorted(v, value, side="right") - 1
+                slack = 0.01 * len(v) + 1
+                assert value in v and ranks[0] - slack <= p * (len(v) - 1) <= ranks[1] + slack
+    assert seen == len(found)
+
+
+def test_correlation_intervals(spark):
+    draw = np.random.default_rng(7)
+    who = np.repeat(np.arange(80), draw.integers(1, 9, 80))
+    level = draw.normal(size=80)[who]
+    x, y = level + draw.normal(size=len(who)), level + draw.normal(size=len(who))
+    rows = [(int(w), float(a) if i % 11 else None, float(b), 3.0) for i, (w, a, b) in enumerate(zip(who, x, y))]
+    df = spark.createDataFrame(rows, "who long, x double, y double, flat double")
+    found = {r["metric"]: r for r in correlation_intervals(df, "who", "y", ["x", "flat"]).collect()}
+    kept = np.arange(len(who)) % 11 > 0
+    who, x, y = who[kept], x[kept], y[kept]
+    groups = [np.flatnonzero(who == w) for w in np.unique(who)]
+    drawn = []
+    for _ in range(4000):
+        rows = np.concatenate([groups[i] for i in draw.integers(0, len(groups), len(groups))])
+        drawn.append(np.corrcoef(x[rows], y[rows])[0, 1])
+    low, high = np.quantile(drawn, [0.025, 0.975])
+    r = found["x"]
+    assert (r["n_rows"], r["n_athletes"]) == (len(x), len(groups)) and r["r"] == pytest.approx(np.corrcoef(x, y)[0, 1])
+    assert abs(r["low"] - low) < 0.1 * (high - low) and abs(r["high"] - high) < 0.1 * (high - low)
+    assert (found["flat"]["r"], found["flat"]["low"]) == (None, None)
+    again = {r["metric"]: r for r in correlation_intervals(df.repartition(5), "who", "y", ["x", "flat"]).collect()}
+    assert again["x"]["low"] == pytest.approx(r["low"], rel=1e-9)
+
+
+def test_correlation_confidence_covers_all_metrics(spark, odd_dir, cohort):
+    found = {r["metric"]: r for r in compare.correlation_confidence(spark, odd_dir).collect()}
+    assert len(found) == 34 and "pitch_speed_mph" not in found
+    weight = found["session_weight"]
+    assert (weight["n_rows"], weight["n_athletes"]) == (len(cohort), cohort["athlete_id"].nunique())
+    assert all(r["low"] <= r["r"] <= r["high"] for r in found.values() if r["low"] is not None)
