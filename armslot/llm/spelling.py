@@ -118,8 +118,9 @@ def near_words(words: DataFrame) -> DataFrame:
         own = spellings.where(inside).withColumn("node", _node(depth)).join(here, "node")
         ahead = F.substring("spelling", F.lit(depth + 1), size)
         shorter = F.substring("spelling", F.lit(depth + 1), size - 1)
-        replaced = (F.length(ahead) == size) & (F.levenshtein(label, ahead, 1) == 1)
-        inserted = (F.length(shorter) == size - 1) & (F.levenshtein(label, shorter, 1) == 1)
+        # A single character that differs is one edit; longer labels are compared.
+        replaced = (F.length(ahead) == size) & ((size == 1) | (F.levenshtein(label, ahead, 1) == 1))
+        inserted = (F.length(shorter) == size - 1) & ((size == 1) | (F.levenshtein(label, shorter, 1) == 1))
         ways = [F.when(way & _fits(read), read) for way, read in ((replaced, depth + size), (inserted, depth + size - 1))]
         # The edit is made where the two words first differ.
         edited = own.where(label != ahead).select(*state, "child", "ends", F.explode(F.array_compact(F.array(*ways))).alias("read"))
