@@ -17,13 +17,13 @@ from armslot.llm.columns import WHITE_SPACE, documents, let, words
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 
-# Frequent function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "the of and to in is that it for was with as on be at by this are or an "
-    "le la les de des du et un une en que qui est dans pour "
-    "der die das und den von zu mit sich auf ein eine ist im dem "
-    "el los las y del se por con para una su al lo como"
-).split()
+# Frequent function words by language, in lower case.
+STOP_WORDS = {
+    "en": "the of and to in is that it for was with as on be at by this are or an",
+    "fr": "le la les de des du et un une en que qui est dans pour",
+    "de": "der die das und den von zu mit sich auf ein eine ist im dem",
+    "es": "el los las y del se por con para una su al lo como",
+}
 
 
 @dataclass(frozen=True)
@@ -85,6 +85,7 @@ def _repeated_words(found: Column) -> Column:
 
 
 def _measures(text: Column, found: Column) -> Column:
+    stop_words = sorted(set(" ".join(STOP_WORDS.values()).split()))
     lines = F.filter(F.split(text, "\n", -1), lambda x: F.length(F.trim(x, F.lit(WHITE_SPACE))) > 0)
     return F.struct(
         F.size(found).cast("long").alias("n_words"),
@@ -94,7 +95,7 @@ def _measures(text: Column, found: Column) -> Column:
             lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("dup"))
         ).alias("lines"),
         _repeated_words(found).alias("n_repeat_words"),
-        F.size(F.filter(found, lambda w: w.isin(STOP_WORDS))).alias("n_stop_words"),
+        F.size(F.filter(found, lambda w: F.lower(w).isin(stop_words))).alias("n_stop_words"),
     )
 
 
@@ -111,14 +112,17 @@ def _failed(values: dict[str, Column], rules: tuple[Rule, ...]) -> Column:
     return F.array_compact(F.array(*checks))
 
 
-def assess(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+def assess(text: Column, rules: tuple[Rule, ...] = RULES, lang: Column | None = None) -> Column:
     """Measures and verdict of a text as one struct column.
 
     Fields: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     n_stop_words, failed (names of broken rules) and kept.  A null text counts
     as an empty one, which breaks the rule on the number of words; ratios of a
-    text without words are 0.
+    text without words are 0.  Stop words are expected only of texts whose
+    ``lang`` has a list in ``STOP_WORDS``; for any other language, a null one or
+    none given, words_per_stop_word is 0.
     """
+    has_list = F.lit(False) if lang is None else F.coalesce(lang.isin(list(STOP_WORDS)), F.lit(False))
 
     def verdict(m: Column) -> Column:
         per_word = F.greatest(m["n_words"], F.lit(1))
@@ -127,7 +131,7 @@ def assess(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
             "repeat_percent": 100 * m["n_repeat_words"] / per_word,
             "mean_word_chars": m["word_chars"] / per_word,
             "symbols_per_word": m["n_symbols"] / per_word,
-            "words_per_stop_word": m["n_words"] / (m["n_stop_words"] + 1),
+            "words_per_stop_word": F.when(has_list, m["n_words"] / (m["n_stop_words"] + 1)).otherwise(0),
             "dup_line_share": m["lines"]["dup"] / F.greatest(m["lines"]["n"], F.lit(1)),
         }
         return let(
@@ -148,9 +152,11 @@ def assess(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     return let(words(text), lambda found: let(_measures(text, found), verdict))
 
 
-def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The rows whose text passes every rule, with their columns unchanged."""
-    return docs.filter(assess(F.col(text), rules)["kept"])
+def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, lang: str | None = None) -> DataFrame:
+    """The rows whose text passes every rule, with their columns unchanged.
+
+    ``lang`` names the column with the text's language, if there is one."""
+    return docs.filter(assess(F.col(text), rules, F.col(lang) if lang else None)["kept"])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +165,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     ``base_failed`` tells the rejections that any corpus would make (too short
     or repetitive) from those of the ratios.
     """
-    found = documents(spark, data_dir).select("doc_id", assess(F.col("text")).alias("q"))
+    found = documents(spark, data_dir).select("doc_id", assess(F.col("text"), lang=F.col("lang")).alias("q"))
     base = F.array(*[F.lit(rule.name) for rule in BASE_RULES])
     return found.select(
         "doc_id",

@@ -88,6 +88,20 @@ def test_quality_measures(docs, empty):
     assert quality_rules.keep_good(empty).count() == 0
 
 
+def test_stop_words_are_expected_in_listed_languages_only(spark):
+    russian = "Сегодня утром мы долго шли вдоль реки и говорили о книгах которые прочитали этим летом " * 2
+    rows = [
+        (0, "ru", russian + "а потом вернулись домой"),
+        (1, "en", "WE WALKED ALONG THE RIVER AND TALKED OF BOOKS THAT EVERYONE SHOULD READ IN A QUIET SUMMER "
+                  "BEFORE ANYBODY ELSE COULD TELL HOW THEIR STORIES END FOR GOOD"),
+        (2, "en", " ".join(f"menu{i} login{i}" for i in range(20))),
+        (3, None, " ".join(f"слово{i}" for i in range(40))),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    lenient = tuple(rule for rule in quality_rules.RULES if rule.name != "repeats_itself")
+    assert {r.doc_id for r in quality_rules.keep_good(docs, rules=lenient, lang="lang").collect()} == {0, 1, 3}
+
+
 def test_tokens_equal_the_library(docs, tmp_path):
     counter = Tokenizer.from_file(tokenizer_path(token_counts.VOCABULARY))
     codec = Tokenizer.from_file(tokenizer_path(merge_automaton.VOCABULARY))
@@ -301,6 +315,15 @@ def test_short_texts_with_common_windows_are_alike():
         assert byte_digest.similarity(byte_digest.digest(text), byte_digest.digest(edited)) > 0
 
 
+def test_every_run_of_windows_selects_its_rarest():
+    ranks = np.random.default_rng(3).integers(0, 9, 400)
+    chosen = set()
+    for i in range(400):
+        run = range(max(0, i - byte_digest.BEFORE), i + 1)
+        chosen.add(max(run, key=lambda k: (ranks[k], k)))
+    assert byte_digest._selected(ranks).tolist() == sorted(chosen)
+
+
 def test_rarity_follows_from_byte_counts():
     data = np.frombuffer(random.Random(10).randbytes(300).hex().encode() + b"a" * 50, np.uint8)
     ranks = byte_digest._rarity(data)
