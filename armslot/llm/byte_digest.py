@@ -1,16 +1,19 @@
 """Document fingerprints from improbable byte windows.
 
 A text's bytes are read through a short window at every place.  Windows are
-ranked by how far their entropy lies from that of ordinary prose, and the rarest
-of each neighbourhood becomes a feature.  A short text keeps all its windows, as
-it may have few in common with an edited one.  Features go into a chain of Bloom
-filters, a new one after every ``FEATURES_PER_FILTER``, and two texts are compared by the
-overlap of their filters' bits beyond what chance gives.
+ranked by how far their entropy lies from that of ordinary prose.  Every window
+selects the rarest among itself and the ``BEFORE`` windows before it, and all
+selected windows are the text's features.  So two texts share a feature wherever
+they have ``BEFORE`` + 1 windows in a row in common, and also if they only begin
+with the same window.  Features go into a chain of Bloom filters, a new one after
+every ``FEATURES_PER_FILTER``, and two texts are compared by the overlap of their
+filters' bits beyond what chance gives.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,7 +25,7 @@ TYPICAL_ENTROPY = 3.8  # bits per byte in a window of prose
 FILTER_BITS = 2048
 BITS_PER_FEATURE = 5
 FEATURES_PER_FILTER = 160
-BESIDE = WINDOW // 2  # windows on either side among which a feature is the rarest
+BEFORE = 31  # one less than a power of two
 
 # Entropy is kept in whole units of 1/1024 bit a window, so equal windows rank equally.
 _UNIT = 1024
@@ -49,15 +52,15 @@ def _rarity(data: np.ndarray) -> np.ndarray:
     return np.abs(np.concatenate([[first], change]).cumsum() - _TYPICAL)
 
 
-def _rarest(ranks: np.ndarray) -> np.ndarray:
-    """Places whose rank no other reaches within ``BESIDE`` places before them or
-    exceeds within as many after them."""
-    padded = np.pad(ranks, BESIDE, constant_values=-1)
-    rarest = np.ones(len(ranks), bool)
-    for by in range(1, BESIDE + 1):
-        rarest &= ranks > padded[BESIDE - by :][: len(ranks)]
-        rarest &= ranks >= padded[BESIDE + by :][: len(ranks)]
-    return np.flatnonzero(rarest)
+def _selected(ranks: np.ndarray) -> np.ndarray:
+    """Places of the windows that are the rarest, the last of equal ones, among
+    some window and the ``BEFORE`` ones before it."""
+    places = np.arange(len(ranks))
+    best, reach = ranks * len(ranks) + places, 1
+    while reach <= BEFORE:
+        best[reach:] = np.maximum(best[reach:], best[:-reach])
+        reach *= 2
+    return np.unique(best % len(ranks))
 
 
 def features(data: bytes) -> np.ndarray:
@@ -66,7 +69,7 @@ def features(data: bytes) -> np.ndarray:
         return np.empty(0, "<u8")
     text = np.frombuffer(data.ljust(WINDOW, b"\0"), np.uint8)
     every = np.lib.stride_tricks.sliding_window_view(text, WINDOW)
-    rare = _rarest(_rarity(text)) if len(every) > FEATURES_PER_FILTER else np.arange(len(every))
+    rare = _selected(_rarity(text))
     hashes = (np.ascontiguousarray(every[rare]).view("<u8") * _FACTORS).sum(axis=1, dtype="<u8")
     hashes = (hashes ^ (hashes >> np.uint64(32))) * _FACTORS[0]
     _, first = np.unique(hashes, return_index=True)
@@ -115,15 +118,24 @@ def similarity(a: str, b: str) -> float:
     return (_overlap(short, long) + _overlap(long, short)) / 2
 
 
-def fingerprint(text: Column) -> Column:
-    """Fingerprint of a text; equal texts have equal ones, in any run."""
+def fingerprints(texts: Column) -> Column:
+    """Fingerprints of an array of texts; equal texts have equal ones, in any run.
+
+    A text that also stands in the row before is not computed again.
+    """
 
-    @F.pandas_udf("string")
+    @F.pandas_udf("array<string>")
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([digest(x) for x in texts], dtype=object)
+        known = lru_cache(maxsize=4)(digest)
+        for rows in batches:
+            yield pd.Series([[known(x) for x in row] for row in rows], dtype=object)
 
-    return digests(text)
+    return digests(texts)
+
+
+def fingerprint(text: Column) -> Column:
+    """Fingerprint of a text; a null one counts as empty."""
+    return fingerprints(F.array(text))[0]
 
 
 def likeness(a: Column, b: Column) -> Column:
