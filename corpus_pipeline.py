@@ -20,7 +20,7 @@ from armslot.session import job_dir
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return quality_rules.keep_good(docs)
+    return quality_rules.keep_good(docs, lang="lang")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
