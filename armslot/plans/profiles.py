@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from armslot.operators.clustering import cluster_centres, nearest_centre
 from armslot.operators.neighbours import nearest_neighbours
 from armslot.operators.ranking import long_form
+from armslot.plans.build import curated_path, write_table
 from armslot.plans.grains import cohort, materialized
 from armslot.presets import MEASURES
 
@@ -23,14 +25,16 @@ DELIVERY = (
 )
 
 
-def athlete_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``id`` and ``point``: each athlete's mean of the delivery measures over the
-    default cohort, in standard deviations between athletes.
-
-    Athletes lacking a measure are left out, and so are measures that are the same
-    for all others."""
+def delivery_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id`` and each athlete's mean of the delivery measures over the default
+    cohort, written as a table.  Athletes lacking a measure are left out."""
     means = cohort(spark, data_dir).groupBy(F.col("athlete_id").alias("id")).agg(*[F.avg(m).alias(m) for m in DELIVERY])
-    means = materialized(means.dropna())
+    return materialized(means.dropna())
+
+
+def scaled_deliveries(means: DataFrame) -> DataFrame:
+    """``id`` and ``point``: the delivery measures in standard deviations between
+    athletes, without those that are the same for all."""
     spread = means.agg(*[F.when(F.min(m) < F.max(m), F.stddev_samp(m)).alias(m) for m in DELIVERY]).first()
     scaled = [F.col(m) / F.lit(spread[m]) for m in DELIVERY if spread[m]]
     return means.select("id", F.array(*scaled).cast("array<double>").alias("point"))
@@ -38,10 +42,31 @@ def athlete_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_athletes(spark: SparkSession, data_dir: str, others: int = 5) -> DataFrame:
     """For every athlete the ``others`` whose delivery is most alike."""
-    found = nearest_neighbours(athlete_deliveries(spark, data_dir), others)
+    found = nearest_neighbours(scaled_deliveries(delivery_means(spark, data_dir)), others)
     return found.select(F.col("id").alias("athlete_id"), F.col("other").alias("other_athlete_id"), "rank", "distance")
 
 
+def delivery_archetypes(spark: SparkSession, data_dir: str, groups: int = 5, path: str | None = None) -> DataFrame:
+    """Athletes divided into a few typical deliveries.
+
+    ``archetype`` counts from 1 for the largest group, ties by smallest athlete_id;
+    ``distance`` is that from the athlete to the group's centre.  The centres, in the
+    measures' own units, are written to ``path``, by default the curated table
+    ``archetype_centres``.
+    """
+    means = delivery_means(spark, data_dir)
+    points = materialized(scaled_deliveries(means))
+    placed = points.select("id", nearest_centre(F.col("point"), cluster_centres(points, groups)).alias("x"))
+    placed = materialized(placed.select("id", "x.*"))
+    sizes = placed.groupBy("group").agg(F.count("*").alias("n_members"), F.min("id").alias("first"))
+    by_size = Window.partitionBy(F.lit(0)).orderBy(F.desc("n_members"), "first")  # one row for each group
+    sizes = sizes.select("group", "n_members", F.row_number().over(by_size).alias("archetype"))
+    found = placed.join(F.broadcast(sizes), "group")
+    centres = found.join(means, "id").groupBy("archetype", "n_members").agg(*[F.avg(m).alias(m) for m in DELIVERY])
+    write_table(centres, path or curated_path(spark, data_dir, "archetype_centres"))
+    return found.select(F.col("id").alias("athlete_id"), "archetype", "n_members", "distance")
+
+
 def athlete_levels_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each athlete's likely true level on every measure over the default cohort.
 
