@@ -13,9 +13,13 @@ from armslot.operators.change_points import SEGMENTS, cut_series
 from armslot.operators.enrich import clean_doubles
 from armslot.operators.versions import latest_versions
 from armslot.plans.grains import session_means
-from armslot.presets import FASTBALLS, MEASURES, PITCH_MEASURES, SESSION_KEYS, SESSION_METRICS
+from armslot.presets import ENERGY_MEASURES, FASTBALLS, MEASURES, PITCH_MEASURES, SESSION_KEYS, SESSION_METRICS
 from armslot.sources.tables import read_table
 
+# Drift per pitch that counts as none, and the share of a sum of squares that is rounding.
+NO_DRIFT = 1e-9
+ROUNDING = 1e-13
+
 
 def metric_trend_by_athlete(
     spark: SparkSession, data_dir: str, metrics: Sequence[str] = SESSION_METRICS
@@ -178,3 +182,54 @@ def mechanics_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     found = listed.mapInPandas(cut_series, SEGMENTS)
     before = Window.partitionBy(*series, "measure").orderBy("segment")
     return found.withColumn("change", F.col("mean_value") - F.lag("mean_value").over(before))
+
+
+def session_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of every measure per pitch thrown, within each outing.
+
+    An outing is a session's pitches of one UTC day, numbered in order of capture;
+    those without a capture time are left out.  ``slope`` is the least-squares slope
+    of the measure on the pitch number, both centred on their means within a pitch
+    type, so that a change in the mix of types is no drift.  It is null where no type
+    has two pitches; ``std_error`` also without a degree of freedom.
+    """
+    pitches = clean_doubles(latest_versions(read_table(spark, data_dir, "pitch_metrics")).where(F.col("captured_at").isNotNull()))
+    energy = clean_doubles(latest_versions(read_table(spark, data_dir, "pitch_energy")).select("pitch_id", *ENERGY_MEASURES))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("captured_at") / 86400).cast("int"))
+    outing = ["session_id", "outing_date"]
+    thrown = Window.partitionBy(*outing).orderBy("captured_at", "pitch_id")
+    numbered = (
+        pitches.select("pitch_id", "session_id", day.alias("outing_date"), "captured_at", "pitch_type", *PITCH_MEASURES)
+        .join(energy, "pitch_id", "left")
+        .withColumn("number", F.row_number().over(thrown).cast("double"))
+    )
+
+    # Sums of squares and products within a type add up over an outing's types.
+    typed = lambda m: F.when(F.col("pitch_type").isNotNull(), F.col(m))
+    sums = [
+        F.struct(
+            F.lit(m).alias("measure"),
+            F.count(typed(m)).alias("n"),
+            F.regr_sxx(typed(m), "number").alias("xx"),
+            F.regr_sxy(typed(m), "number").alias("xy"),
+            F.regr_syy(typed(m), "number").alias("yy"),
+        )
+        for m in MEASURES
+    ]
+    by_type = numbered.groupBy(*outing, "pitch_type").agg(F.array(*sums).alias("sums")).select(*outing, F.inline("sums"))
+    found = by_type.groupBy(*outing, "measure").agg(
+        F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("n_types"), *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("xx", "xy", "yy")]
+    )
+    slope, df = F.col("xy") / F.col("xx"), F.col("n") - F.col("n_types") - 1
+    rest = F.col("yy") - slope * F.col("xy")
+    # What is left of a perfect fit is rounding.
+    rest = F.when(rest > ROUNDING * F.col("yy"), rest).otherwise(0.0)
+    flat = lambda x: F.when(F.abs(x) < NO_DRIFT, 0.0).otherwise(x)
+    return found.select(
+        *outing,
+        "measure",
+        "n",
+        "n_types",
+        F.when(F.col("xx") > 0, flat(slope)).alias("slope"),
+        F.when((F.col("xx") > 0) & (df >= 1), flat(F.sqrt(rest / df / F.col("xx")))).alias("std_error"),
+    )
