@@ -3,9 +3,9 @@
 Every id takes the fewest bits that hold the vocabulary, so the place of any id
 follows from its number.  A file is
 
-* a header: magic, bits of an id, ids in a block, number of ids;
+* a header: magic, bits of an id, ids in a block;
 * blocks of ``BLOCK`` ids each, packed low bit first and padded to whole bytes;
-* the offsets of the blocks, one little-endian 64-bit integer each.
+* the offsets of the blocks and the number of ids, little-endian 64-bit integers.
 
 Readers fetch only the blocks that they need and unpack them with numpy.  Files
 hold consecutive ranges of documents in ascending id order; an index table
@@ -15,29 +15,30 @@ beside them gives each document's file, first id and number of ids.
 from __future__ import annotations
 
 import posixpath
+import re
 import struct
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import BinaryIO
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from armslot.llm.columns import documents
+from armslot.llm.columns import documents, limit_batches
 from armslot.llm.pieces import BYTE_LEVEL, TextTable, tokenizer_path
 from armslot.session import job_dir
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 MAGIC = b"PKID"
-HEADER = struct.Struct("<4sIIQ")
+HEADER = struct.Struct("<4sII")
 BLOCK = 1 << 16
 READ_AT_ONCE = 1 << 20  # ids passed on in one batch, or those of one document
 
@@ -63,16 +64,17 @@ def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
 class PackedWriter:
     """Writes ids to an open file, holding at most one block in memory."""
 
-    def __init__(self, out: BinaryIO, bits: int, n_ids: int):
-        self._out, self._bits = out, bits
+    def __init__(self, out: BinaryIO, bits: int):
+        self._out, self._bits, self.n_ids = out, bits, 0
         self._at, self._offsets = HEADER.size, []
         self._waiting: list[np.ndarray] = []
         self._n_waiting = 0
-        out.write(HEADER.pack(MAGIC, bits, BLOCK, n_ids))
+        out.write(HEADER.pack(MAGIC, bits, BLOCK))
 
     def add(self, ids: np.ndarray) -> None:
         self._waiting.append(ids)
         self._n_waiting += len(ids)
+        self.n_ids += len(ids)
         if self._n_waiting >= BLOCK:
             ids = np.concatenate(self._waiting)
             full = len(ids) - len(ids) % BLOCK
@@ -87,7 +89,7 @@ class PackedWriter:
     def finish(self) -> None:
         if self._n_waiting:
             self._write(np.concatenate(self._waiting))
-        self._out.write(np.array(self._offsets, "<i8").tobytes())
+        self._out.write(np.array([*self._offsets, self.n_ids], "<i8").tobytes())
 
 
 class PackedReader:
@@ -95,11 +97,12 @@ class PackedReader:
 
     def __init__(self, source):
         self._source = source
-        magic, self._bits, self._block, self.n_ids = HEADER.unpack(source.read_at(HEADER.size, 0))
+        magic, self._bits, self._block = HEADER.unpack(source.read_at(HEADER.size, 0))
         if magic != MAGIC:
             raise ValueError("not a packed id file")
+        self.n_ids = int.from_bytes(source.read_at(8, source.size() - 8), "little")
         n_blocks = -(-self.n_ids // self._block)
-        self._offsets = np.frombuffer(source.read_at(8 * n_blocks, source.size() - 8 * n_blocks), "<i8")
+        self._offsets = np.frombuffer(source.read_at(8 * n_blocks, source.size() - 8 * n_blocks - 8), "<i8")
         self._last: tuple[int, np.ndarray] = (-1, np.empty(0, "<u4"))
 
     def _unpacked(self, block: int) -> np.ndarray:
@@ -121,6 +124,11 @@ class PackedReader:
 
 
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a folder as Spark names it.
+
+    Spark writes S3 addresses as ``s3a://``, PyArrow as ``s3://``.
+    """
+    uri = re.sub("^s3[an]://", "s3://", uri)
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
 
 
@@ -137,18 +145,13 @@ def _encoder(path: str) -> tuple[TextTable, int]:
     return TextTable(tokenizer, BYTE_LEVEL, merged, special), max(1, (tokenizer.get_vocab_size() - 1).bit_length())
 
 
-def packed(text: Column, path: str, end_id: int = END_ID) -> Column:
-    """The text's ids and a closing ``end_id`` in packed form, with their number."""
-
-    @F.pandas_udf("n_tokens long, data binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        pieces, bits = _encoder(path)
-        end = np.array([end_id], "<u4").tobytes()
-        for texts in batches:
-            rows = [np.frombuffer(b"".join(pieces.values(x)) + end, "<u4") for x in texts]
-            yield pd.DataFrame({"n_tokens": [len(x) for x in rows], "data": [pack(x, bits) for x in rows]})
-
-    return encoded(text)
+def _range_bounds(docs: DataFrame, n_ranges: int) -> np.ndarray:
+    """Ids that cut ``docs`` into about equal ranges, found from doc_id alone."""
+    shares = [i / n_ranges for i in range(1, n_ranges)]
+    if not shares:
+        return np.empty(0, np.int64)
+    cuts = docs.agg(F.percentile_approx(F.col("doc_id").cast("long"), shares, 20 * n_ranges)).first()[0]
+    return np.unique(np.array(cuts or [], np.int64))
 
 
 def write_packed(docs: DataFrame, path: str, folder: str, end_id: int = END_ID) -> DataFrame:
@@ -158,41 +161,58 @@ def write_packed(docs: DataFrame, path: str, folder: str, end_id: int = END_ID)
     side by side and null ids come first.  The index has doc_id, file, first
     (place in the file), n_tokens and start (ids of all documents before it).
 
-    Texts are encoded once and only packed ids, about half the size, are dealt
-    into ranges.  Each task writes files of its own under new names, and the
-    index names only those of tasks that succeeded, so lost executors and
-    repeated attempts leave no wrong data.
+    Texts are encoded once, and their packed ids go straight to the range of
+    documents that they belong to.  Each task writes one file under a new name,
+    and the index names only those of tasks that succeeded, so lost executors
+    and repeated attempts leave no wrong data.
     """
     spark = docs.sparkSession
-    encoded = docs.select(F.col("doc_id").cast("long"), packed(F.col("text"), path, end_id).alias("ids"))
-    encoded.select("doc_id", "ids.*").write.option("compression", "zstd").parquet(posixpath.join(folder, "encoded"))
-    stored = spark.read.parquet(posixpath.join(folder, "encoded"))
+    limit_batches(spark)
+    n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bounds = _range_bounds(docs, n_ranges)
     file_folder = posixpath.join(folder, "files")
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, bits = _encoder(path)
+        end = np.array([end_id], "<u4").tobytes()
+        for batch in batches:
+            rows = (np.frombuffer(b"".join(pieces.values(x.as_py())) + end, "<u4") for x in batch["text"])
+            counts, data = zip(*((len(x), pack(x, bits)) for x in rows)) if batch.num_rows else ((), ())
+            doc_id = batch["doc_id"]
+            # Null ids belong to the first range.
+            ranges = np.searchsorted(bounds, doc_id.fill_null(np.iinfo(np.int64).min).to_numpy())
+            columns = [pa.array(ranges, pa.int32()), doc_id, pa.array(counts, pa.int64()), pa.array(data, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["range", "doc_id", "n_tokens", "data"])
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = _encoder(path)[1]
         system, root = _file_system(file_folder)
+        first = next((x for x in batches if x.num_rows), None)
+        if first is None:
+            return
         system.create_dir(root, recursive=True)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            name, counts = f"{uuid.uuid4().hex}.ids", batch["n_tokens"].to_numpy()
-            with system.open_output_stream(posixpath.join(root, name)) as out:
-                writer = PackedWriter(out, bits, int(counts.sum()))
+        name = f"{uuid.uuid4().hex}.ids"
+        with system.open_output_stream(posixpath.join(root, name)) as out:
+            writer = PackedWriter(out, bits)
+            for batch in chain([first], batches):
+                counts, before = batch["n_tokens"].to_numpy(), writer.n_ids
                 for data, count in zip(batch["data"], counts):
                     writer.add(unpack(data.as_py(), bits, count))
-                writer.finish()
-            yield pa.RecordBatch.from_pydict(
-                {
+                columns = {
                     "doc_id": batch["doc_id"],
                     "file": [name] * batch.num_rows,
-                    "first": np.cumsum(counts) - counts,
+                    "first": before + np.cumsum(counts) - counts,
                     "n_tokens": counts,
                 }
-            )
-
-    ordered = stored.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "data")
-    written = ordered.mapInArrow(write, "doc_id long, file string, first long, n_tokens long")
+                yield pa.RecordBatch.from_pydict(columns)
+            writer.finish()
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    encoded = texts.mapInArrow(encode, "range int, doc_id long, n_tokens long, data binary")
+    ordered = encoded.repartitionById(n_ranges, "range").sortWithinPartitions("doc_id", "n_tokens", "data")
+    written = ordered.select("doc_id", "n_tokens", "data").mapInArrow(
+        write, "doc_id long, file string, first long, n_tokens long"
+    )
     written.write.parquet(posixpath.join(folder, "written"))
     index = spark.read.parquet(posixpath.join(folder, "written"))
 

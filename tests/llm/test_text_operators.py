@@ -144,6 +144,21 @@ def test_packing_any_width():
         assert (packed_ids.unpack(packed_ids.pack(ids, bits), bits, len(ids)) == ids).all()
 
 
+def test_packed_files_of_odd_rows(spark, empty, tmp_path):
+    path = tokenizer_path(packed_ids.VOCABULARY)
+    rows = [(7, "twice"), (7, "twice"), (7, "other words"), (None, "no id"), (None, None), (-3, ""), (2**40, "far")]
+    folder = str(tmp_path / "odd")
+    docs = spark.createDataFrame(rows * 30, "doc_id long, text string").repartition(4)
+    index = packed_ids.write_packed(docs, path, folder)
+    found = packed_ids.read_packed(index, folder).orderBy("start").collect()
+    library = Tokenizer.from_file(path)
+    expected = sorted((i is not None, i or 0, [*library.encode(x or "").ids, 0]) for i, x in rows * 30)
+    assert sorted((r.doc_id is not None, r.doc_id or 0, r.ids) for r in found) == expected
+    assert [(r.doc_id is not None, r.doc_id or 0) for r in found] == [x[:2] for x in expected]
+    assert [r.start for r in found] == np.cumsum([0, *(len(r.ids) for r in found)])[:-1].tolist()
+    assert packed_ids.stored_checksums(packed_ids.write_packed(empty, path, f"{folder}-empty"), f"{folder}-empty").count() == 0
+
+
 def test_mix_meets_targets(spark, docs, empty):
     sizes = [(i, " ".join(["w"] * (1 + i * 7 % 50)), ["a", "b", None][i % 7 % 3]) for i in range(900)]
     df = spark.createDataFrame(sizes, "doc_id long, text string, source string")
