@@ -170,10 +170,10 @@ def write_packed(docs: DataFrame, path: str, folder: str, end_id: int = END_ID)
     limit_batches(spark)
     n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = _range_bounds(docs, n_ranges)
-    file_folder = posixpath.join(folder, "files")
+    file_folder, bits = posixpath.join(folder, "files"), _encoder(path)[1]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, bits = _encoder(path)
+        pieces = _encoder(path)[0]
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = (np.frombuffer(b"".join(pieces.values(x.as_py())) + end, "<u4") for x in batch["text"])
@@ -185,7 +185,6 @@ def write_packed(docs: DataFrame, path: str, folder: str, end_id: int = END_ID)
             yield pa.RecordBatch.from_arrays(columns, names=["range", "doc_id", "n_tokens", "data"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = _encoder(path)[1]
         system, root = _file_system(file_folder)
         first = next((x for x in batches if x.num_rows), None)
         if first is None:

@@ -266,6 +266,23 @@ def test_close_fingerprints_form_chains(spark):
     assert {x: roots.get(x, x) for x in values} == expected
 
 
+def test_compact_windows_are_nodes_of_the_cartesian_tree():
+    def nodes(hashes, run, low, high):
+        if high - low < run:
+            return []
+        least = low + int(hashes[low:high].argmin())
+        own = (int(hashes[least]), max(low, least - run + 1), min(least, high - run))
+        return [own, *nodes(hashes, run, low, least), *nodes(hashes, run, least + 1, high)]
+
+    for n in (7, 8, 300):
+        rng = np.random.default_rng(n)
+        hashes = np.stack([rng.permutation(n), rng.permutation(n)]).astype("<u8")
+        for run in (1, 2, 7):
+            found = zip(*(x.tolist() for x in passages.compact_windows(hashes, run)))
+            assert sorted(found) == sorted((i, *x) for i in (0, 1) for x in nodes(hashes[i], run, 0, n))
+    assert [x.tolist() for x in passages.compact_windows(np.zeros((1, 9), "<u8"), 4)] == [[0], [0], [0], [5]]
+
+
 def test_repeated_passages(spark, empty):
     chosen = random.Random(4)
     prose = lambda n: [f"w{chosen.randrange(5000)}" for _ in range(n)]
