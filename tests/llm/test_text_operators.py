@@ -299,6 +299,12 @@ def test_repeated_passages(spark, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_copies_share_their_whole_text(spark):
+    rows = [(i, " ".join(f"w{k}" for k in range(n))) for i, n in ((1, 50), (2, 50), (3, 49), (4, 49))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(2, 0, 50, 1, 0, 1.0)]
+
+
 def test_other_version_does_not_hide_a_passage(spark):
     chosen = random.Random(8)
     prose = lambda n: [f"w{chosen.randrange(5000)}" for _ in range(n)]
