@@ -69,61 +69,55 @@ def format_turns(turns: DataFrame) -> DataFrame:
     )
 
 
-def prefix_examples(formatted: DataFrame) -> DataFrame:
+def prefix_examples(formatted: DataFrame, with_rest: bool = False) -> DataFrame:
     """The examples written out: conv_id, position, text, loss_start, loss_end.
 
-    Each turn is handed to every later reply of its conversation, so the output
-    grows with the square of a conversation's turns; spans count from the start
-    of the example's text.
+    Every example repeats the turns before its reply, so the output grows with
+    the square of a conversation's turns; they are cut from the transcript where
+    it was gathered, so what is moved does not.  Spans count from the start of the
+    example's text.  ``with_rest`` adds the whole transcript, without a span, of
+    conversations that do not end with a reply.
     """
-    targets = formatted.filter(F.col("loss_start").isNotNull()).select(
-        "conv_id", F.col("position").alias("target"), "context_chars", "loss_start", "loss_end"
-    )
-    parts = targets.join(formatted.select("conv_id", "position", "formatted"), "conv_id")
-    parts = parts.filter(F.col("position") <= F.col("target"))
-    turns = F.array_sort(F.collect_list(F.struct("position", "formatted")))
-    keys = ["conv_id", "target", "context_chars", "loss_start", "loss_end"]
-    return parts.groupBy(*keys).agg(turns.alias("turns")).select(
+    turn = F.struct("position", "formatted", "context_chars", "loss_start", "loss_end")
+    gathered = formatted.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    is_rest = F.lit(with_rest) & (F.col("target.position") == F.size("turns"))
+    targets = gathered.select("conv_id", "turns", F.explode("turns").alias("target"))
+    targets = targets.where(F.col("target.loss_start").isNotNull() | is_rest)
+    shown = F.slice("turns", 1, F.col("target.position").cast("int"))
+    return targets.select(
         "conv_id",
-        F.col("target").alias("position"),
-        F.array_join(F.transform("turns", lambda x: x["formatted"]), "").alias("text"),
-        (F.col("context_chars") + F.col("loss_start")).alias("loss_start"),
-        (F.col("context_chars") + F.col("loss_end")).alias("loss_end"),
+        F.col("target.position").alias("position"),
+        F.array_join(F.transform(shown, lambda x: x["formatted"]), "").alias("text"),
+        *[(F.col("target.context_chars") + F.col(f"target.{c}")).alias(c) for c in ("loss_start", "loss_end")],
     )
 
 
 def transcript_digests(formatted: DataFrame) -> DataFrame:
-    """One row per conversation, read back from the formatted turns alone.
+    """One row per conversation, read back from the written-out examples alone.
 
-    conv_id, n_turns, turns_sha256 (role, newline, text, newline of each turn),
-    loss_chars and loss_sha256 (all trainable text in order) and
-    formatted_chars (length of the transcript).
+    conv_id, n_turns, turns_sha256 (role, newline, text, newline of each turn of
+    the longest example), loss_chars and loss_sha256 (the trainable text of every
+    example in order) and formatted_chars (length of the transcript).
     """
-    inner = F.col("formatted").substr(F.lit(len(TURN) + 1), F.length("formatted") - len(TURN) - len(END))
-    parts = F.split(inner, r"<\|text\|>", 2)
-    role, text = unescape(parts[0]), unescape(parts[1])
-    loss_length = F.col("loss_end") - F.col("loss_start")
-    loss = unescape(F.col("formatted").substr(F.col("loss_start") + 1, loss_length))
-    read = formatted.select(
-        "conv_id",
-        F.length("formatted").alias("chars"),
-        F.struct(
-            "position",
-            F.concat(role, F.lit("\n"), text, F.lit("\n")).alias("turn"),
-            F.coalesce(loss, F.lit("")).alias("loss"),
-        ).alias("part"),
-    )
-    gathered = read.groupBy("conv_id").agg(
-        F.count("*").alias("n_turns"),
-        F.sort_array(F.collect_list("part")).alias("parts"),
-        F.sum("chars").cast("long").alias("formatted_chars"),
+    examples = prefix_examples(formatted, with_rest=True)
+    loss = unescape(F.col("text").substr(F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
+    gathered = examples.groupBy("conv_id").agg(
+        F.max_by("text", "position").alias("transcript"),
+        F.sort_array(F.collect_list(F.struct("position", F.coalesce(loss, F.lit("")).alias("loss")))).alias("replies"),
     )
+
+    def read(turn: Column) -> Column:
+        parts = F.split(turn.substr(F.lit(len(TURN) + 1), F.length(turn)), r"<\|text\|>", 2)
+        return F.concat(unescape(parts[0]), F.lit("\n"), unescape(parts[1]), F.lit("\n"))
+
+    turns = F.split("transcript", r"<\|end\|>")  # with an empty part after the last turn
+    n_turns = F.size(turns) - 1
     joined = gathered.select(
         "conv_id",
-        "n_turns",
-        F.array_join(F.transform("parts", lambda x: x["turn"]), "").alias("turns"),
-        F.array_join(F.transform("parts", lambda x: x["loss"]), "").alias("loss"),
-        "formatted_chars",
+        n_turns.cast("long").alias("n_turns"),
+        F.array_join(F.transform(F.slice(turns, F.lit(1), n_turns), read), "").alias("turns"),
+        F.array_join(F.transform("replies", lambda x: x["loss"]), "").alias("loss"),
+        F.length("transcript").cast("long").alias("formatted_chars"),
     )
     return joined.select(
         "conv_id",

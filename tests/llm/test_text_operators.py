@@ -189,6 +189,20 @@ def test_chat_round_trip(spark):
     assert examples[2].text[examples[2].loss_start : examples[2].loss_end] == "\\"
 
 
+def test_chat_digests_come_from_written_examples(spark, monkeypatch):
+    # Made up for the test: one conversation ends with a question, one has no reply.
+    rows = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "user", "c"), (2, 0, "user", "d")]
+    formatted = chat.format_turns(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    written = chat.prefix_examples(formatted, with_rest=True)
+    found = {(r.conv_id, r.position): (r.text.count(chat.TURN), r.loss_start is None) for r in written.collect()}
+    assert found == {(1, 2): (2, False), (1, 3): (3, True), (2, 1): (1, True)}
+    assert {r.conv_id: (r.n_turns, r.loss_chars) for r in chat.transcript_digests(formatted).collect()} == {1: (3, 1), 2: (1, 0)}
+    replaced = written.withColumn("text", F.regexp_replace("text", "b", "x"))
+    before = chat.transcript_digests(formatted).where("conv_id = 1").first()
+    monkeypatch.setattr(chat, "prefix_examples", lambda *_, **__: replaced)
+    assert chat.transcript_digests(formatted).where("conv_id = 1").first().loss_sha256 != before.loss_sha256
+
+
 def test_exact_personal_data(spark, docs, empty):
     def luhn(digits):
         doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
