@@ -1,23 +1,29 @@
 """Incremental maintenance of the curated pitch versions and the session grain.
 
 The curated pitch table is a batch log of pitch versions read as "latest
-version per pitch".  The session grain is stored as its rows.  A batch of
-deliveries recomputes only the groups of the athletes and dates it touches and
-writes the rows that came out different, or a marker for a group that lost all
-its pitches.  Replaying a batch (same id) writes the same rows again.
+version per pitch".  The session grain is stored as its rows, next to exact sums
+for each session, hand and pitch type.  A batch of deliveries adds its new
+versions to those sums and takes the replaced ones off, so stored pitches are
+not read again, however many a session has.  Groups of the athletes and dates it
+touches follow from the sums; rows that came out different are written, or a
+marker for a group that lost all its pitches.  Replaying a batch (same id)
+writes the same rows again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from armslot import schemas
-from armslot.operators.enrich import build_session_means, session_dimension
-from armslot.operators.versions import latest_versions
+from armslot.operators.enrich import build_session_means, clean_doubles, session_dimension
+from armslot.operators.rollup import means_from_sums, merge_sums, rollup_sums
+from armslot.operators.versions import latest_versions, latest_versions_grouped
 from armslot.plans.grains import materialized
-from armslot.presets import SESSION_KEYS
+from armslot.presets import ENERGY_MEASURES, SESSION_KEYS
 from armslot.sources.batch_log import BatchLog
 
 
@@ -50,43 +56,73 @@ def merge_pitch_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
 # The parts of the session key that a session fixes; hand and pitch type come
 # from its pitches.
 _OWNER = ["athlete_id", "name", "session_date", "session_weight"]
+_PART = ["session_id", "p_throws", "pitch_type"]
 _REMOVED = "_removed"
 
 
+def _taken_off(sums: DataFrame) -> DataFrame:
+    """Group state that removes what ``sums`` added."""
+    return sums.select(*_PART, *[(-F.col(c)).alias(c) for c in sums.columns if c not in _PART])
+
+
 class SessionMeansState:
     """Curated pitch versions and the stored session grain under one root."""
 
     def __init__(self, spark, root: str, pitch_energy: DataFrame, sessions: DataFrame, athletes: DataFrame):
-        self.pitches = pitch_log(spark, root.rstrip("/") + "/pitches")
+        root = root.rstrip("/")
+        self.pitches = pitch_log(spark, root + "/pitches")
         self.energy, self.sessions, self.athletes = pitch_energy, sessions, athletes
+        # The pitches' files also hold the energy values that went into the sums.
+        rated = StructType([*schemas.PITCH_METRICS, *[pitch_energy.schema[m] for m in ENERGY_MEASURES]])
+        self.rated = BatchLog(spark, root + "/pitches", rated)
+        self.sums = BatchLog(spark, root + "/sums", rollup_sums(spark.createDataFrame([], rated), _PART).schema)
         empty = spark.createDataFrame([], schemas.PITCH_METRICS)
         grain = build_session_means(empty, pitch_energy, sessions, athletes).schema
-        self.groups = BatchLog(spark, root.rstrip("/") + "/groups", StructType([*grain, StructField(_REMOVED, BooleanType())]))
+        self.groups = BatchLog(spark, root + "/groups", StructType([*grain, StructField(_REMOVED, BooleanType())]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one batch of raw pitch rows into the state (idempotent per id)."""
-        merge_pitch_batch(self.pitches, batch, batch_id)
-        stored = self.pitches.read(before=batch_id + 1).drop("batch_id")
+        energy = self.energy.select("pitch_id", *ENERGY_MEASURES, "processed_at").join(batch.select("pitch_id"), "pitch_id", "left_semi")
+        energy = latest_versions_grouped(energy).drop("processed_at")
+        self.rated.write_batch(latest_versions(batch).join(energy, "pitch_id", "left"), batch_id)
+        parts = materialized(self._changed_sums(batch_id))
+        held = self._latest_sums(batch_id, parts)
+        self.sums.write_batch(merge_sums(parts.unionByName(held), _PART), batch_id, order_col=None)
+
         owners = session_dimension(self.sessions, self.athletes).select("session_id", *_OWNER).dropna()
-        # A pitch may have left the session it was stored under.
-        moved = stored.join(batch.select("pitch_id"), "pitch_id", "left_semi").select("session_id")
-        touched = materialized(owners.join(moved, "session_id", "left_semi").select(*_OWNER).distinct())
+        touched = materialized(owners.join(parts, "session_id", "left_semi").select(*_OWNER).distinct())
         # Sessions of one athlete, date and weight share their groups.
-        related = materialized(owners.join(touched, _OWNER, "left_semi").select("session_id"))
-        held = stored.join(related, "session_id", "left_semi").select("pitch_id")
-        rows = latest_versions(stored.join(held, "pitch_id", "left_semi")).join(related, "session_id", "left_semi")
-        rows = materialized(rows)
-        energy = self.energy.join(rows.select("pitch_id"), "pitch_id", "left_semi")
-        means = materialized(build_session_means(rows, energy, self.sessions, self.athletes))
+        related = materialized(owners.join(touched, _OWNER, "left_semi"))
+        sums = self._latest_sums(batch_id + 1, related, ["session_id"]).join(related, "session_id").drop("session_id")
+        means = materialized(means_from_sums(merge_sums(sums)))
         before = materialized(self.session_means(batch_id).join(touched, _OWNER, "left_semi").select(*means.columns))
         changed = means.exceptAll(before).withColumn(_REMOVED, F.lit(False))
         emptied = before.join(means, list(SESSION_KEYS), "left_anti").withColumn(_REMOVED, F.lit(True))
         self.groups.write_batch(changed.unionByName(emptied), batch_id, order_col=None)
 
+    def _changed_sums(self, batch_id: int) -> DataFrame:
+        """What a written batch adds to the sums and takes off them."""
+        new, stored = self.rated.batch(batch_id), self.rated.read(batch_id).drop("batch_id")
+        # Few pitches come again: only those are looked up with all their values.
+        again = materialized(stored.select("pitch_id").join(new.select("pitch_id"), "pitch_id", "left_semi").distinct())
+        old = materialized(latest_versions(stored.join(again, "pitch_id", "left_semi")))
+        known = old.select("pitch_id", F.col("processed_at").alias("_known"))
+        added = new.join(known, "pitch_id", "left").where(F.col("_known").isNull() | (F.col("processed_at") > F.col("_known")))
+        later = new.join(again, "pitch_id", "left_semi").select("pitch_id", F.col("processed_at").alias("_later"))
+        replaced = old.join(later, "pitch_id").where(F.col("_later") > F.col("processed_at"))
+        added, replaced = (rollup_sums(clean_doubles(rows), _PART) for rows in (added, replaced))
+        return added.unionByName(_taken_off(replaced))
+
+    def _latest_sums(self, before: int, wanted: DataFrame, keys: Sequence[str] = _PART) -> DataFrame:
+        """Stored sums of the batches below ``before`` whose ``keys`` are in ``wanted``."""
+        stored = self.sums.read(before).join(wanted, list(keys), "left_semi")
+        return latest_versions(stored, _PART, "batch_id").drop("batch_id")
+
     def compact(self, upto: int | None = None) -> None:
-        """Snapshot both logs up to batch ``upto`` (default: the last one), so
+        """Snapshot all logs up to batch ``upto`` (default: the last one), so
         reads and later batches no longer scan every earlier batch."""
-        self.pitches.compact(latest_versions, upto)
+        self.rated.compact(latest_versions, upto)
+        self.sums.compact(lambda rows: latest_versions(rows, _PART, "batch_id"), upto)
         self.groups.compact(self._current, upto)
 
     @staticmethod

@@ -69,10 +69,7 @@ class BatchLog:
         then record the commit."""
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], F.lit(int(batch_id)).cast("long").alias("batch_id"))
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.data_path)
-        part = posixpath.join(self.data_path, f"batch_id={int(batch_id)}")
-        # An empty batch writes no partition folder; its commit records 0 rows.
-        written = self.spark.read.schema(self.schema).parquet(part) if self._exists(part) else self.spark.createDataFrame([], self.schema)
-        stats = written.agg(
+        stats = self.batch(batch_id).agg(
             F.count(F.lit(1)).alias("rows"),
             (F.max(order_col) if order_col else F.lit(None)).cast("timestamp").alias("max_processed_at"),
         )
@@ -81,6 +78,12 @@ class BatchLog:
             "batch_id"
         ).json(self.commit_path)
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """Rows of one written batch."""
+        part = posixpath.join(self.data_path, f"batch_id={int(batch_id)}")
+        # An empty batch writes no partition folder; its commit records 0 rows.
+        return self.spark.read.schema(self.schema).parquet(part) if self._exists(part) else self.spark.createDataFrame([], self.schema)
+
     @property
     def snapshot_path(self) -> str:
         return posixpath.join(self.root, "snapshots")

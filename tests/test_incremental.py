@@ -5,6 +5,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from armslot import schemas
+from armslot.operators import incremental
 from armslot.operators.incremental import SessionMeansState, current_versions, merge_pitch_batch, pitch_log
 from armslot.operators.versions import latest_versions
 from armslot.plans import grains
@@ -137,3 +139,23 @@ def test_untouched_groups_are_not_rewritten(spark, odd_dir):
     written = state.groups.read().where("batch_id = 1").select("pitch_type", "_removed").collect()
     assert sorted(map(tuple, written)) == sorted([(one["pitch_type"], True), ("KN", False)])
     assert state.session_means().count() == before.count()
+
+
+def test_a_reprocessed_pitch_changes_sums_without_the_others(spark, monkeypatch):
+    # Made up for the test: three pitches of one session, one of them processed again.
+    def table(name, *rows):
+        return spark.createDataFrame([tuple(r.get(f.name) for f in schemas.TABLES[name]) for r in rows], schemas.TABLES[name])
+
+    def pitch(i, speed, day):
+        at = dt.datetime(2024, 5, day)
+        return {"pitch_id": f"p{i}", "processed_at": at, "session_id": 1, "p_throws": "R", "pitch_type": "FF", "pitch_speed_mph": speed}
+
+    sessions = table("sessions", {"session_id": 1, "user_id": 1, "session_date": "2024-05-01", "session_mass_kg": 90.0})
+    athletes = table("athletes", {"user_id": 1, "athlete_id": 1, "name": "A", "created_at": dt.datetime(2024, 1, 1)})
+    state = SessionMeansState(spark, tempfile.mkdtemp(prefix="sums-"), table("pitch_energy"), sessions, athletes)
+    state.apply(table("pitch_metrics", *[pitch(i, 90.0 + i, 2) for i in range(3)]), 0)
+    summed, keep = [], incremental.rollup_sums
+    monkeypatch.setattr(incremental, "rollup_sums", lambda rows, keys: summed.append(rows.count()) or keep(rows, keys))
+    state.apply(table("pitch_metrics", pitch(0, 96.0, 3), pitch(1, 50.0, 1)), 1)
+    assert summed == [1, 1]
+    assert [r["pitch_speed_mph"] for r in state.session_means().collect()] == [93.0]
