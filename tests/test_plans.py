@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from armslot.operators.rollup import rollup_sums
 from armslot.plans import browse, compare, distribution, grains, quality
 from armslot.plans import within_subject as wsplan
 
@@ -43,3 +44,10 @@ def test_pitch_scan_is_pruned(spark, small_dir):
     for cols in scans:
         names = {c.split("#")[0] for c in cols.split(",")}
         assert names == {"pitch_id", "session_id", "p_throws", "pitch_type", "pitch_speed_mph", "arm_angle", "processed_at"}
+
+
+def test_rows_of_a_group_come_together_before_they_are_summed(spark):
+    rows = spark.range(10).selectExpr("id % 2 AS g", "CAST(id AS double) AS v", "id AS unused")
+    sums = rollup_sums(rows, ["g"], ["v"])
+    assert "RebalancePartitions [_group" in sums._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r["g"], r["_n"], float(r["_s_v"])) for r in sums.collect()) == [(0, 5, 20.0), (1, 5, 25.0)]
