@@ -177,14 +177,30 @@ def decode(ids: Column, path: str) -> Column:
     return decoded(ids)
 
 
+def encode_and_decode(text: Column, path: str) -> Column:
+    """Token ids of a text and the text decoded from them, as a struct.
+
+    One Python worker does both, so a task holds the vocabulary's tables once.
+    """
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(path)
+        for texts in batches:
+            ids = [np.array(codec.encode(x), np.int32) for x in texts]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(codec.decode, ids), dtype=object)})
+
+    return both(text)
+
+
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """doc_id, n_tokens and digests of the ids and of the text decoded from them.
 
     One row for each row of ``docs``, repeated ids included.
     """
     limit_batches(docs.sparkSession)
-    encoded = docs.select("doc_id", encode(F.col("text"), path).alias("ids"))
-    both = encoded.select("doc_id", "ids", decode(F.col("ids"), path).alias("decoded"))
+    both = docs.select("doc_id", encode_and_decode(F.col("text"), path).alias("both"))
+    both = both.select("doc_id", "both.ids", "both.decoded")
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

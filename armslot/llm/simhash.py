@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armslot.llm.columns import documents
+from armslot.llm.columns import documents, limit_batches
 from armslot.llm.components import connected_components
 from armslot.plans.grains import materialized
 
@@ -165,6 +165,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, distance: int
     Rows with a null id belong to groups too but name one only if all its ids
     are null.
     """
+    limit_batches(docs.sparkSession)
     marked = materialized(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")))
     groups = _groups(marked, distance)
     # Smallest ids per fingerprint first, so that no group's rows meet in one task.
@@ -180,6 +181,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int
     The row with the smallest doc_id stays; null ids come last and equal ids are
     told apart by their text.
     """
+    limit_batches(docs.sparkSession)
     text_key = F.xxhash64("text")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", text_key.alias("text_key"))
     marked = docs.select(place.alias("place"), fingerprint(F.col("text"), shingle).alias("fingerprint"))
@@ -187,8 +189,11 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int
     first = marked.groupBy("fingerprint").agg(F.min("place").alias("place"))
     chosen = first.join(_groups(marked, distance), "fingerprint").groupBy("root").agg(F.min("place").alias("place"))
     chosen = materialized(chosen.select(F.struct("place.doc_id", "place.text_key").alias("_chosen")))
-    stay = docs.join(chosen, F.struct("doc_id", text_key.alias("text_key")) == F.col("_chosen"), "left_semi")
-    return stay.dropDuplicates(["doc_id", "text"])
+    # Copies meet where the join brings rows of one place together: texts move once.
+    own = F.struct("doc_id", text_key.alias("text_key")).cast(chosen.schema["_chosen"].dataType)
+    placed = docs.withColumn("_place", own)
+    stay = placed.join(chosen, F.col("_place") == F.col("_chosen"), "left_semi")
+    return stay.dropDuplicates(["_place", "text"]).drop("_place")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -257,6 +257,26 @@ def test_simhash_groups(spark, docs, empty):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(7, words), (0, words[::-1])])
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_task_holds_the_vocabulary_once(docs):
+    encoded = merge_automaton.encode_documents(docs, tokenizer_path(merge_automaton.VOCABULARY))
+    assert _plan(encoded).count("ArrowEvalPython") == 1
+
+
+def test_near_duplicates_move_texts_once(spark, docs):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(simhash.drop_near_duplicates(docs.localCheckpoint()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One exchange for the texts, one for the chosen rows.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_close_fingerprints_form_chains(spark):
     chosen = random.Random(8)
     values = {chosen.getrandbits(63)}
