@@ -352,6 +352,34 @@ def test_other_version_does_not_hide_a_passage(spark):
     assert linked == {(i + 2, i + 1) for i in range(0, 90, 3)}
 
 
+def test_no_version_of_a_passage_is_left_out(spark):
+    # Made-up texts: one passage with up to two words changed, put in or left out.
+    chosen = random.Random(12)
+    prose = lambda n: [f"w{chosen.randrange(5000)}" for _ in range(n)]
+    passage, texts = prose(56), {}
+    for i in range(60):
+        version = list(passage)
+        for _ in range(chosen.randrange(3)):
+            at, new = chosen.randrange(56), chosen.choice(([], prose(1), prose(2)))
+            version[at : at + chosen.randrange(2)] = new
+        texts[i] = [*prose(chosen.randrange(30)), *version, *prose(chosen.randrange(30))]
+
+    def runs(words):
+        shingles = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
+        return [set(shingles[k : k + 46]) for k in range(len(shingles) - 45)]
+
+    held = {i: runs(words) for i, words in texts.items()}
+    alike = {(i, k) for i in held for k in held if i < k and any(len(a & b) >= 0.8 * len(a | b) for a in held[i] for b in held[k])}
+    rows = [(i, " ".join(words)) for i, words in texts.items()]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    linked = {i: {i} for i in texts}
+    for r in found:
+        assert (min(r.doc_id, r.other_id), max(r.doc_id, r.other_id)) in alike
+        linked[r.doc_id].add(r.other_id)
+    assert 500 < len(alike) < 1770
+    assert [x for x in sorted(alike) if not linked[x[0]] & linked[x[1]]] == []
+
+
 def test_quotation_does_not_hide_the_whole_passage():
     chosen = random.Random(7)
     prose = lambda n: [f"w{chosen.randrange(5000)}" for _ in range(n)]
