@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -71,6 +72,16 @@ def _shingles(words: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _over_runs(function: np.ufunc, values: np.ndarray, run: int) -> np.ndarray:
+    """Least or greatest value of every ``run`` neighbours along the last axis."""
+    covered = 1
+    while covered < run:
+        step = min(covered, run - covered)
+        values = function(values[..., :-step], values[..., step:])
+        covered += step
+    return values
+
+
 def compact_windows(hashes: np.ndarray, run: int = RUN) -> tuple[np.ndarray, ...]:
     """Nodes of Cartesian trees whose range holds at least ``run`` hashes.
 
@@ -80,11 +91,7 @@ def compact_windows(hashes: np.ndarray, run: int = RUN) -> tuple[np.ndarray, ...
     side, so the least hashes of all runs in order give the nodes, and smaller
     ones need not be built.  Neighbours with the same hash are one window.
     """
-    least, covered = hashes, 1
-    while covered < run:
-        step = min(covered, run - covered)
-        least = np.minimum(least[:, :-step], least[:, step:])
-        covered += step
+    least = _over_runs(np.minimum, hashes, run)
     opens = np.ones(least.shape, bool)
     opens[:, 1:] = least[:, 1:] != least[:, :-1]
     tree, first = np.nonzero(opens)
@@ -104,12 +111,10 @@ def pieces(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     found = (sums[PIECE:] - sums[:-PIECE]) * _FACTORS[0]
     found ^= found >> np.uint64(32)
     within = UNBROKEN - PIECE + 1
-    n_rows = len(found) - within + 1
-    least = np.minimum.reduce([found[i : i + n_rows] for i in range(within)])
-    taken = np.zeros(len(found), bool)
-    for i in range(within):
-        taken[i : i + n_rows] |= found[i : i + n_rows] == least
-    chosen = np.flatnonzero(taken)
+    # A piece is taken if it is the least of any run it lies in, so of the one with the greatest least.
+    least = np.zeros(len(found) + within - 1, "<u8")
+    least[within - 1 : len(found)] = _over_runs(np.minimum, found, within)
+    chosen = np.flatnonzero(_over_runs(np.maximum, least, within) == found)
     return found[chosen], chosen
 
 
@@ -177,6 +182,10 @@ def alike_around(keys: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.nd
     different = np.unique(number, return_index=True)[1]
     copies = np.flatnonzero(different[number] != np.arange(len(keys)))
     pairs = [copies * len(keys) + different[number[copies]]]
+    # A piece with the same words around it everywhere has no other classes.
+    different = different[pd.Series(keys[different]).duplicated(keep=False).to_numpy()]
+    if not len(different):
+        return copies, pairs[0] % len(keys)
     words, own = words[different], own[different]
 
     def add(classes: np.ndarray) -> None:
@@ -302,8 +311,29 @@ def _followed(hashes: np.ndarray, others: np.ndarray, shift: int) -> np.ndarray:
     return in_run[RUN:] - in_run[:-RUN] >= SHARED
 
 
+@dataclass(frozen=True)
+class Compared:
+    """A text with which others are compared, and what all comparisons need of it."""
+
+    hashes: np.ndarray
+    different: np.ndarray  # its different shingles in order
+    number: np.ndarray  # of each shingle among them
+    previous: np.ndarray  # place of the same shingle before, or -1
+    sizes: np.ndarray  # different shingles in the run from each start
+
+    @classmethod
+    def of(cls, hashes: np.ndarray) -> Compared:
+        different, number = np.unique(hashes, return_inverse=True)
+        order = np.argsort(number, kind="stable")
+        again = np.flatnonzero(np.diff(number[order]) == 0)
+        previous = np.full(len(hashes), -1)
+        previous[order[again + 1]] = order[again]
+        sizes = _distinct_in_runs(np.arange(len(hashes)), previous, len(hashes) - RUN + 1)
+        return cls(hashes, different, number, previous, sizes)
+
+
 def shared_passages(
-    hashes: np.ndarray, others: np.ndarray, spans: list[dict], similarity: float = SIMILARITY
+    hashes: np.ndarray, others: np.ndarray | Compared, spans: list[dict], similarity: float = SIMILARITY
 ) -> list[tuple[int, int, int, float]]:
     """Passages of one text that the other has too: first word, end word, first
     word in the other text and similarity (Jaccard, of the best run).
@@ -311,7 +341,8 @@ def shared_passages(
     A run is compared with every place of the other text, so a partial quotation
     there does not hide the whole passage.
     """
-    different, number = np.unique(others, return_inverse=True)
+    other = others if isinstance(others, Compared) else Compared.of(others)
+    others, different, number, previous, sizes = other.hashes, other.different, other.number, other.previous, other.sizes
     at = np.minimum(np.searchsorted(different, hashes), len(different) - 1)
     common = different[at] == hashes
     in_run = np.concatenate([[0], common.cumsum()])
@@ -321,12 +352,7 @@ def shared_passages(
     likely = free & _agreed_starts(spans, len(in_run))
     if not likely.any():
         return []
-    order = np.argsort(number, kind="stable")
-    again = np.flatnonzero(np.diff(number[order]) == 0)
-    previous = np.full(len(others), -1)
-    previous[order[again + 1]] = order[again]
     n_starts = len(others) - RUN + 1
-    sizes = _distinct_in_runs(np.arange(len(others)), previous, n_starts)
 
     place, alike, left = np.zeros(len(likely), np.int64), np.zeros(len(likely)), likely.copy()
     while left.any():
@@ -417,15 +443,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     names = ["doc_id", "start_word", "end_word", "other_id", "other_start", "similarity"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        other_text, others = None, np.empty(0, "<u8")
+        other_text, others = None, None
         for batch in batches:
             rows = []
             for i in range(batch.num_rows):
                 doc_id, other_id, spans, text, other = (batch[c][i].as_py() for c in batch.schema.names)
                 if other != other_text:
                     other_text, others = other, shingle_hashes(other)
+                    others = Compared.of(others) if len(others) >= RUN else None
                 hashes = shingle_hashes(text)
-                if min(len(hashes), len(others)) < RUN:
+                if others is None or len(hashes) < RUN:
                     continue
                 spans = [x for x in map(_placed, spans) if x["last"] <= len(hashes) - RUN]
                 for start, end, other_start, alike in shared_passages(hashes, others, spans):

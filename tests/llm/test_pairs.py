@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from armslot.llm import hard_negatives, spelling
+from armslot.llm import hard_negatives, passages, spelling
 
 
 def test_hard_negatives(spark, monkeypatch):
@@ -70,3 +70,13 @@ def test_words_of_texts(spark):
     runs = Counter(r["word"] for r in spelling.letter_runs(docs).collect())
     assert runs["ÀÉÎÕÜßñ÷"] == 1 and len(runs) == 3
     assert spelling.spelling_variants(docs.limit(0)).count() == 0
+
+
+def test_a_text_is_prepared_once_for_all_comparisons():
+    # Made up for the test: a passage of 60 words inside two other texts.
+    passage = " ".join(f"w{i}" for i in range(60))
+    other = passages.Compared.of(passages.shingle_hashes(f"before it {passage} after it"))
+    for ahead in (0, 3):
+        hashes = passages.shingle_hashes("x " * ahead + passage)
+        spans = [{"number": passages.HASHES, "first": 0, "last": len(hashes) - passages.RUN}]
+        assert passages.shared_passages(hashes, other, spans) == [(ahead, ahead + 60, 2, 1.0)]
