@@ -24,6 +24,7 @@ from armslot.operators.rollup import means_from_sums, merge_sums, rollup_sums
 from armslot.operators.versions import latest_versions, latest_versions_grouped
 from armslot.plans.grains import materialized
 from armslot.presets import ENERGY_MEASURES, SESSION_KEYS
+from armslot.session import compile_wide_rows
 from armslot.sources.batch_log import BatchLog
 
 
@@ -82,6 +83,8 @@ class SessionMeansState:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one batch of raw pitch rows into the state (idempotent per id)."""
+        compile_wide_rows(batch.sparkSession)
+        compile_wide_rows(self.pitches.spark)
         energy = self.energy.select("pitch_id", *ENERGY_MEASURES, "processed_at").join(batch.select("pitch_id"), "pitch_id", "left_semi")
         energy = latest_versions_grouped(energy).drop("processed_at")
         self.rated.write_batch(latest_versions(batch).join(energy, "pitch_id", "left"), batch_id)
@@ -96,27 +99,33 @@ class SessionMeansState:
         sums = self._latest_sums(batch_id + 1, related, ["session_id"]).join(related, "session_id").drop("session_id")
         means = materialized(means_from_sums(merge_sums(sums)))
         before = materialized(self.session_means(batch_id).join(touched, _OWNER, "left_semi").select(*means.columns))
-        changed = means.exceptAll(before).withColumn(_REMOVED, F.lit(False))
+        rest = [c for c in means.columns if c not in SESSION_KEYS]
+        held = before.select(*SESSION_KEYS, F.struct(*rest).alias("_held"))
+        changed = means.join(held, list(SESSION_KEYS), "left").where(~F.struct(*rest).eqNullSafe(F.col("_held")))
+        changed = changed.drop("_held").withColumn(_REMOVED, F.lit(False))
         emptied = before.join(means, list(SESSION_KEYS), "left_anti").withColumn(_REMOVED, F.lit(True))
         self.groups.write_batch(changed.unionByName(emptied), batch_id, order_col=None)
 
     def _changed_sums(self, batch_id: int) -> DataFrame:
         """What a written batch adds to the sums and takes off them."""
         new, stored = self.rated.batch(batch_id), self.rated.read(batch_id).drop("batch_id")
-        # Few pitches come again: only those are looked up with all their values.
-        again = materialized(stored.select("pitch_id").join(new.select("pitch_id"), "pitch_id", "left_semi").distinct())
-        old = materialized(latest_versions(stored.join(again, "pitch_id", "left_semi")))
-        known = old.select("pitch_id", F.col("processed_at").alias("_known"))
+        # Few pitches are replaced: only those are looked up with all their values.
+        again = stored.select("pitch_id", "processed_at").join(new.select("pitch_id"), "pitch_id", "left_semi")
+        known = materialized(again.groupBy("pitch_id").agg(F.max("processed_at").alias("_known")))
         added = new.join(known, "pitch_id", "left").where(F.col("_known").isNull() | (F.col("processed_at") > F.col("_known")))
-        later = new.join(again, "pitch_id", "left_semi").select("pitch_id", F.col("processed_at").alias("_later"))
-        replaced = old.join(later, "pitch_id").where(F.col("_later") > F.col("processed_at"))
+        later = known.join(new.select("pitch_id", F.col("processed_at").alias("_later")), "pitch_id").where("_later > _known")
+        later = materialized(later.select("pitch_id", F.col("_known").alias("processed_at")))
+        replaced = latest_versions(stored.join(later, ["pitch_id", "processed_at"], "left_semi"))
         added, replaced = (rollup_sums(clean_doubles(rows), _PART) for rows in (added, replaced))
         return added.unionByName(_taken_off(replaced))
 
     def _latest_sums(self, before: int, wanted: DataFrame, keys: Sequence[str] = _PART) -> DataFrame:
         """Stored sums of the batches below ``before`` whose ``keys`` are in ``wanted``."""
-        stored = self.sums.read(before).join(wanted, list(keys), "left_semi")
-        return latest_versions(stored, _PART, "batch_id").drop("batch_id")
+        stored = self.sums.read(before)
+        # A batch has one row for each part, so the first one needs no search for the last.
+        several = len([i for i in self.sums.committed_ids() if i < before]) > 1
+        stored = stored.join(wanted, list(keys), "left_semi")
+        return (latest_versions(stored, _PART, "batch_id") if several else stored).drop("batch_id")
 
     def compact(self, upto: int | None = None) -> None:
         """Snapshot all logs up to batch ``upto`` (default: the last one), so
