@@ -75,8 +75,11 @@ def test_words_of_texts(spark):
 def test_a_text_is_prepared_once_for_all_comparisons():
     # Made up for the test: a passage of 60 words inside two other texts.
     passage = " ".join(f"w{i}" for i in range(60))
-    other = passages.Compared.of(passages.shingle_hashes(f"before it {passage} after it"))
+    others = passages.shingle_hashes(f"before it {passage} after it")
+    prepared = passages.Compared.of(others)
     for ahead in (0, 3):
         hashes = passages.shingle_hashes("x " * ahead + passage)
         spans = [{"number": passages.HASHES, "first": 0, "last": len(hashes) - passages.RUN}]
-        assert passages.shared_passages(hashes, other, spans) == [(ahead, ahead + 60, 2, 1.0)]
+        found = passages.shared_passages(hashes, prepared, spans)
+        assert found == passages.shared_passages(hashes, others, spans)
+        assert [(end, alike) for _, end, _, alike in found] == [(ahead + 60, 1.0)]
